@@ -26,9 +26,8 @@ def parse_amount(cell: Column) -> Column:
 
 
 def parse_trimmed(text: Column) -> Column:
-    """parse_amount for text already stripped of ASCII white space."""
-    wide = text.try_cast(T.DecimalType(38, 16))
-    return F.when(text.rlike(NUMBER_PATTERN), F.round(wide, 2).try_cast(MONEY))
+    """Cents of text already stripped of ASCII white space and checked to be a number."""
+    return F.round(text.try_cast(T.DecimalType(38, 16)), 2).try_cast(MONEY)
 
 
 def money_sum(c: Column) -> Column:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
 from vatbook.config import SUMMARY_KEYWORDS
@@ -46,3 +48,8 @@ def _norm(text):
 def folded_name(texts: pd.Series) -> pd.Series:
     """NFKC form (full width folded to plain) with every white-space character removed."""
     return texts.map(_norm)
+
+
+# Ship this module's functions to Python workers by value, so executors need
+# no installed copy of the package to run the UDF.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
