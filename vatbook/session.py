@@ -18,9 +18,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session for local runs and tests, with the settings the jobs expect."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g", **conf) -> SparkSession:
+    """A session for local runs and tests, with the settings the jobs expect.
+
+    In local mode the executors live in the driver JVM, so driver_memory is
+    the memory of the whole run.
+    """
     builder = (SparkSession.builder.master(master)
+               .config("spark.driver.memory", driver_memory)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
