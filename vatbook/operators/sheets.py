@@ -57,10 +57,15 @@ def sheet_layout(rows: DataFrame) -> DataFrame:
 
     Adds, per section s: start_s (marker row), end_s (last row), header_s
     (header row or null) and header_cells_s; plus max_row, period_ok (every
-    present section has a header) and the row's data section, if any.
+    present section has a header), zone (the section whose rows contain the
+    row), header_cells (its zone's header) and section (the section whose
+    data range holds the row, if any).
+
+    The zone header is a window result keyed by (K, zone), so later filters
+    on a row's fields read plain columns instead of re-deriving the bounds.
     """
-    first = first_cell()
-    df = rows.withColumn("_first", first)
+    by_zone = Window.partitionBy(*K, "zone")
+    df = rows.withColumn("_first", first_cell())
     # Pass 1: marker rows and the sheet's last row.
     df = df.select(
         "*",
@@ -68,43 +73,42 @@ def sheet_layout(rows: DataFrame) -> DataFrame:
           .over(by_period()).alias(f"start_{s}") for s in SECTIONS],
         F.max("row_no").over(by_period()).alias("max_row"),
     )
-    starts = [F.col(f"start_{s}") for s in SECTIONS]
-    last_start = F.greatest(*starts)
-    # Pass 2: the row that ends the last section.
+    last_start = F.greatest(*[F.col(f"start_{s}") for s in SECTIONS])
+    # Pass 2: the row that ends the last section, then each section's last row.
     stop_row = F.when((F.col("row_no") > last_start)
                       & (F.col("_first").isNull() | has_summary_keyword(F.col("_first"))),
                       F.col("row_no"))
     df = df.withColumn("_stop", F.min(stop_row).over(by_period()))
     last_end = F.coalesce(F.col("_stop") - 1, F.col("max_row"))
+    ends = []
     for s in SECTIONS:
         start = F.col(f"start_{s}")
         later = [F.when(F.col(f"start_{o}") > start, F.col(f"start_{o}")) for o in SECTIONS if o != s]
-        df = df.withColumn(f"end_{s}", F.when(start.isNotNull(),
-                                              F.coalesce(F.least(*later) - 1, last_end)))
-    # Pass 3: header rows within the first rows of each section.
-    has_header = (F.array_contains("cells", HEADER_NAME_CELL)
-                  & F.array_contains("cells", HEADER_DATE_CELL))
-    df = df.select("*", *[
-        F.min(F.when(has_header
-                     & F.col("row_no").between(
-                         F.col(f"start_{s}"),
-                         F.least(F.col(f"end_{s}"), F.col(f"start_{s}") + (HEADER_SEARCH_ROWS - 1))),
-                     F.col("row_no"))).over(by_period()).alias(f"header_{s}")
-        for s in SECTIONS])
-    # Pass 4: carry each header's cells to the rows of its section.
-    df = df.select("*", *[
-        F.first(F.when(F.col("row_no") == F.col(f"header_{s}"), F.col("cells")), ignorenulls=True)
-        .over(by_period()).alias(f"header_cells_{s}") for s in SECTIONS])
+        ends.append(F.when(start.isNotNull(), F.coalesce(F.least(*later) - 1, last_end)).alias(f"end_{s}"))
+    df = df.select("*", *ends)
+    zone = F.coalesce(*[F.when(F.col("row_no").between(F.col(f"start_{s}"), F.col(f"end_{s}")), F.lit(s))
+                        for s in SECTIONS])
+    zone_start = F.coalesce(*[F.when(F.col("zone") == s, F.col(f"start_{s}")) for s in SECTIONS])
+    df = df.withColumn("zone", zone).withColumn("_zone_start", zone_start)
+    # Pass 3: the header row of each zone, within its first rows, and its cells.
+    is_header = (F.col("zone").isNotNull()
+                 & F.array_contains("cells", HEADER_NAME_CELL) & F.array_contains("cells", HEADER_DATE_CELL)
+                 & (F.col("row_no") <= F.col("_zone_start") + (HEADER_SEARCH_ROWS - 1)))
+    header_rank = F.when(is_header, F.col("row_no"))
+    df = df.select("*", F.min(header_rank).over(by_zone).alias("zone_header"),
+                   F.min_by(F.col("cells"), header_rank).over(by_zone).alias("header_cells"))
+    # Pass 4: every section's header per period (same partitioning, already sorted).
+    df = df.select("*", *[F.max(F.when(F.col("zone") == s, F.col("zone_header"))).over(by_period())
+                          .alias(f"header_{s}") for s in SECTIONS],
+                   *[F.first(F.when((F.col("zone") == s) & F.col("zone_header").isNotNull(),
+                                    F.col("header_cells")), ignorenulls=True).over(by_period())
+                     .alias(f"header_cells_{s}") for s in SECTIONS])
     headerless = [F.col(f"start_{s}").isNotNull() & F.col(f"header_{s}").isNull() for s in SECTIONS]
-    df = df.withColumn("period_ok", ~(headerless[0] | headerless[1] | headerless[2]))
-    section = F.coalesce(*[
-        F.when(F.col(f"header_{s}").isNotNull()
-               & (F.col("row_no") > F.col(f"header_{s}"))
-               & (F.col("row_no") <= F.col(f"end_{s}")), F.lit(s)) for s in SECTIONS])
-    df = df.drop("_stop", "_first").withColumn("section", section)
-    header_cells = F.coalesce(*[F.when(F.col("section") == s, F.col(f"header_cells_{s}"))
-                                for s in SECTIONS])
-    return df.withColumn("header_cells", header_cells)
+    section = F.when(F.col("zone_header").isNotNull() & (F.col("row_no") > F.col("zone_header")),
+                     F.col("zone"))
+    return (df.drop("_stop", "_first", "_zone_start")
+            .withColumn("period_ok", ~(headerless[0] | headerless[1] | headerless[2]))
+            .withColumn("section", section))
 
 
 def period_rows(layout: DataFrame) -> DataFrame:
