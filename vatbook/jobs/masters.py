@@ -172,3 +172,27 @@ def master_as_of(spark: SparkSession, base: str,
     """The customer master as it stood at a given time."""
     v = M.as_of(customer_versions(Books(spark, base)), F.lit(at).cast("timestamp_ntz"))
     return v.select("code", "name", "short_name", "parent_name")
+
+
+# Reference SQL (DuckDB): listing and lookup over the masters and import files.
+MASTER_LISTING_SQL = """
+WITH m AS (
+  SELECT 'customer' AS kind, code, name, short_name, parent_name FROM customer_master
+  UNION ALL SELECT 'supplier', code, name, short_name, NULL FROM supplier_master
+)
+SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY code COLLATE "binary") AS position,
+       code, name, short_name, parent_name
+FROM m
+"""
+
+MASTER_LOOKUP_SQL = """
+WITH wanted AS (
+  SELECT DISTINCT 'customer' AS kind, code FROM customer_imports WHERE code IS NOT NULL
+  UNION SELECT DISTINCT 'supplier', code FROM supplier_imports WHERE code IS NOT NULL
+), m AS (
+  SELECT 'customer' AS kind, code, name, short_name, parent_name FROM customer_master
+  UNION ALL SELECT 'supplier', code, name, short_name, NULL FROM supplier_master
+)
+SELECT w.kind, w.code, m.code IS NOT NULL AS found, m.name, m.short_name, m.parent_name
+FROM wanted w LEFT JOIN m ON m.kind = w.kind AND m.code = w.code
+"""

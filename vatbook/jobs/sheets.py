@@ -193,3 +193,114 @@ def repeated_invoice_numbers(spark: SparkSession, base: str) -> DataFrame:
                  F.array_sort(F.collect_set("period")).alias("periods"),
                  money_sum(F.col("net")).alias("net"))
             .filter(F.col("occurrences") >= 2))
+
+
+# Reference SQL (DuckDB) over the input tables registered as views. The shared
+# part restates the sheet rules: effective upload per period, marker rows,
+# section ends, header rows and the data rows of sections with a header.
+EFFECTIVE_SHEETS_SQL = r"""
+WITH uploads AS (
+  SELECT DISTINCT book_id, year, month, file_name, loaded_at FROM sheet_rows
+), best AS (
+  SELECT * FROM uploads
+  QUALIFY row_number() OVER (PARTITION BY book_id, year, month ORDER BY loaded_at DESC, file_name DESC) = 1
+), eff AS (
+  SELECT DISTINCT ON (s.book_id, s.year, s.month, s.row_no)
+         s.book_id, s.year, s.month, s.row_no, s.cells, s.fills
+  FROM sheet_rows s JOIN best b USING (book_id, year, month, file_name, loaded_at)
+), marks AS (
+  SELECT book_id, year, month, max(row_no) AS max_row,
+         min(row_no) FILTER (WHERE contains(cells[1], '本月开出专票')) AS s_special,
+         min(row_no) FILTER (WHERE contains(cells[1], '本月开出普票')) AS s_ordinary,
+         min(row_no) FILTER (WHERE contains(cells[1], '本月收到进项')) AS s_input
+  FROM eff GROUP BY book_id, year, month
+), secs AS (
+  SELECT book_id, year, month, max_row, 'special' AS section, 0 AS ord, s_special AS start_row FROM marks WHERE s_special IS NOT NULL
+  UNION ALL SELECT book_id, year, month, max_row, 'ordinary', 1, s_ordinary FROM marks WHERE s_ordinary IS NOT NULL
+  UNION ALL SELECT book_id, year, month, max_row, 'input', 2, s_input FROM marks WHERE s_input IS NOT NULL
+), nexts AS (
+  SELECT a.*,
+         (SELECT min(b.start_row) FROM secs b WHERE b.book_id = a.book_id AND b.year = a.year
+            AND b.month = a.month AND b.start_row > a.start_row) AS next_start,
+         (SELECT max(b.start_row) FROM secs b WHERE b.book_id = a.book_id AND b.year = a.year
+            AND b.month = a.month) AS last_start
+  FROM secs a
+), stops AS (
+  SELECT n.book_id, n.year, n.month, min(e.row_no) AS stop_row
+  FROM (SELECT DISTINCT book_id, year, month, last_start FROM nexts) n
+  JOIN eff e ON e.book_id = n.book_id AND e.year = n.year AND e.month = n.month
+  WHERE e.row_no > n.last_start AND (e.cells[1] IS NULL OR regexp_matches(e.cells[1], '小计|合计|统计|汇总'))
+  GROUP BY ALL
+), ends AS (
+  SELECT n.*, coalesce(n.next_start - 1, s.stop_row - 1, n.max_row) AS end_row
+  FROM nexts n LEFT JOIN stops s USING (book_id, year, month)
+), bounds AS (
+  SELECT x.book_id, x.year, x.month, x.section, x.ord, x.start_row, x.end_row,
+         (SELECT min(e.row_no) FROM eff e WHERE e.book_id = x.book_id AND e.year = x.year AND e.month = x.month
+            AND e.row_no BETWEEN x.start_row AND least(x.end_row, x.start_row + 4)
+            AND list_contains(e.cells, '单位名称') AND list_contains(e.cells, '日期')) AS header_row
+  FROM ends x
+), ok_periods AS (
+  SELECT book_id, year, month FROM marks
+  WHERE NOT EXISTS (SELECT 1 FROM bounds b WHERE b.book_id = marks.book_id AND b.year = marks.year
+                      AND b.month = marks.month AND b.header_row IS NULL)
+), raw AS (
+  SELECT b.book_id, b.year, b.month, b.section, e.row_no, e.fills[6] AS fill_rgb,
+         e.cells[list_position(h.cells, '单位名称')] AS party_name,
+         e.cells[list_position(h.cells, '日期')] AS invoice_date,
+         e.cells[list_position(h.cells, '发票张数')] AS count_text,
+         e.cells[list_position(h.cells, '发票号')] AS invoice_no,
+         e.cells[list_position(h.cells, '单票合计')] AS gross_text,
+         e.cells[list_position(h.cells, '金额')] AS net_text,
+         e.cells[list_position(h.cells, '税额')] AS tax_text,
+         e.cells[list_position(h.cells, '备注')] AS remark
+  FROM bounds b
+  JOIN eff h ON h.book_id = b.book_id AND h.year = b.year AND h.month = b.month AND h.row_no = b.header_row
+  JOIN eff e ON e.book_id = b.book_id AND e.year = b.year AND e.month = b.month
+   AND e.row_no > b.header_row AND e.row_no <= b.end_row
+), trimmed AS (
+  SELECT *,
+         regexp_replace(count_text, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS count_num,
+         regexp_replace(gross_text, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS gross_num,
+         regexp_replace(net_text, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS net_num,
+         regexp_replace(tax_text, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS tax_num
+  FROM raw
+), details AS (
+  SELECT book_id, year, month, section, row_no, party_name, invoice_date,
+         round(CAST(count_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS invoice_count, invoice_no,
+         round(CAST(gross_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS gross,
+         round(CAST(net_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS net,
+         round(CAST(tax_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS tax,
+         remark, fill_rgb
+  FROM trimmed
+  WHERE party_name IS NOT NULL AND NOT regexp_matches(party_name, '小计|合计|统计|汇总')
+    AND NOT contains(upper(coalesce(fill_rgb, '')), 'FFFF00') AND NOT contains(upper(coalesce(fill_rgb, '')), '92D050')
+    AND (count_num IS NULL OR regexp_full_match(count_num, '-?[0-9]+(\.[0-9]+)?'))
+    AND (gross_num IS NULL OR regexp_full_match(gross_num, '-?[0-9]+(\.[0-9]+)?'))
+    AND (net_num IS NULL OR regexp_full_match(net_num, '-?[0-9]+(\.[0-9]+)?'))
+    AND (tax_num IS NULL OR regexp_full_match(tax_num, '-?[0-9]+(\.[0-9]+)?'))
+)
+"""
+
+SECTION_BOUNDS_SQL = EFFECTIVE_SHEETS_SQL + """
+SELECT book_id, year, month, section,
+       CAST(row_number() OVER (PARTITION BY book_id, year, month ORDER BY start_row, ord) AS INTEGER) AS position,
+       start_row, CAST(end_row AS INTEGER) AS end_row, header_row
+FROM bounds
+"""
+
+INVOICE_DETAILS_SQL = EFFECTIVE_SHEETS_SQL + """
+SELECT * FROM details
+"""
+
+LATEST_UPLOADS_SQL = """
+WITH u AS (
+  SELECT book_id, year, month, file_name, loaded_at, count(DISTINCT row_no) AS row_count,
+         max(row_no) AS last_row
+  FROM sheet_rows GROUP BY ALL
+)
+SELECT book_id, year, month, file_name, loaded_at, row_count, last_row,
+       count(*) OVER (PARTITION BY book_id, year, month) AS upload_count
+FROM u
+QUALIFY row_number() OVER (PARTITION BY book_id, year, month ORDER BY loaded_at DESC, file_name DESC) = 1
+"""
