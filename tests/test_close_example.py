@@ -133,3 +133,25 @@ def test_all_sales_excluded_gives_two_zero_credits(spark):
     b = _only(spark, sheet)
     lines = [(r.line_no, r.account, r.credit) for r in b.posting.orderBy("line_no").collect()]
     assert lines == [(1, "501", D("0.00")), (2, "2210102", D("0.00"))]
+
+
+def test_correction_impact(spark, tmp_path):
+    import datetime as dt
+    import os
+    from vatbook.jobs import ledgers
+    from vatbook.sources.tables import SCHEMAS
+    first = [(["本月开出专票"], [None]), (HEADER, [None] * 8),
+             invoice("甲公司", "1", "100", "100", "0"), invoice("乙", "1", "50", "50", "0")]
+    second = [(["本月开出专票"], [None]), (HEADER, [None] * 8),
+              invoice("甲公司", "1", "120", "120", "0"), invoice("乙", "1", "50", "50", "0"),
+              invoice("丙", "1", "7", "7", "0")]
+    early, late = dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 9)
+    rows = (sheet_rows(spark, first, file_name="a.xlsx", loaded_at=early).collect()
+            + sheet_rows(spark, second, file_name="b.xlsx", loaded_at=late).collect()
+            + sheet_rows(spark, first, book="B2", file_name="c.xlsx", loaded_at=early).collect())
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, SCHEMAS["sheet_rows"]).write.parquet(os.path.join(folder, "sheet_rows.parquet"))
+    got = {(r.book_id, r.party_name): (r.old_gross, r.new_gross, r.delta)
+           for r in ledgers.correction_impact(spark, folder).collect()}
+    assert got == {("B1", "甲公司"): (D("100.00"), D("120.00"), D("20.00")),
+                   ("B1", "丙"): (None, D("7.00"), D("7.00"))}
