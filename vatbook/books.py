@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vatbook.operators import invoices, ledgers, matching, sheets, vouchers
+from vatbook.session import shared_dir
 from vatbook.sources.tables import read_table
 
 
@@ -19,11 +20,15 @@ class Books:
     """Lazily derived tables over the input tables of one folder."""
 
     def __init__(self, spark: SparkSession, base: str, sheet_rows: DataFrame | None = None,
-                 customer_master: DataFrame | None = None):
+                 customer_master: DataFrame | None = None, materialize: bool = False):
+        """materialize=True writes the sheet layout once to the shared folder (a reliable
+        checkpoint), for jobs whose outputs read it through several branches that would
+        otherwise each scan and shuffle the sheet rows again."""
         self.spark = spark
         self.base = base
         self._sheet_rows = sheet_rows
         self._customer_master = customer_master
+        self._materialize = materialize
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -44,7 +49,11 @@ class Books:
 
     @cached_property
     def layout(self) -> DataFrame:
-        return sheets.sheet_layout(self.effective)
+        layout = sheets.sheet_layout(self.effective)
+        if self._materialize:
+            shared_dir(self.spark)
+            layout = layout.checkpoint(eager=True)
+        return layout
 
     @cached_property
     def periods(self) -> DataFrame:

@@ -17,10 +17,7 @@ from vatbook.config import SUMMARY_KEYWORDS
 
 # Leading or trailing Unicode white space (space, tab, NBSP, U+3000, ...), JVM regex.
 _EDGE_WS = r"(?U)^\s+|\s+$"
-# Leading or trailing ASCII white space only.
-_EDGE_ASCII_WS = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
 
-SUMMARY_PATTERN = "|".join(re.escape(k) for k in SUMMARY_KEYWORDS)
 
 
 def strip_unicode(c: Column) -> Column:
@@ -29,13 +26,16 @@ def strip_unicode(c: Column) -> Column:
 
 
 def strip_ascii(c: Column) -> Column:
-    """Remove leading and trailing ASCII white space."""
-    return F.regexp_replace(c, _EDGE_ASCII_WS, "")
+    """Remove leading and trailing ASCII white space (space, tab, LF, CR, FF, VT)."""
+    return F.trim(c, F.lit(" \t\n\r\f\x0b"))
 
 
 def has_summary_keyword(c: Column) -> Column:
     """True when the text contains a subtotal, total, statistics or summary keyword."""
-    return c.rlike(SUMMARY_PATTERN)
+    test = c.contains(SUMMARY_KEYWORDS[0])
+    for word in SUMMARY_KEYWORDS[1:]:
+        test = test | c.contains(word)
+    return test
 
 
 def _norm(text):
