@@ -198,9 +198,9 @@ def as_of(versions: DataFrame, at: Column) -> DataFrame:
 def duplicate_names(masters: DataFrame) -> DataFrame:
     """Records whose folded names coincide under different codes, per kind."""
     df = masters.withColumn("norm_name", folded_name(F.col("name")))
-    w = Window.partitionBy("kind", "norm_name")
-    return (df.withColumn("group_size", F.count("*").over(w)).filter(F.col("group_size") >= 2)
-            .select("kind", "norm_name", "code", "name", "group_size"))
+    groups = (df.groupBy("kind", "norm_name").agg(F.count("*").alias("group_size"))
+              .filter(F.col("group_size") >= 2))
+    return df.join(groups, ["kind", "norm_name"]).select("kind", "norm_name", "code", "name", "group_size")
 
 
 def search(masters: DataFrame, q: str) -> DataFrame:

@@ -72,12 +72,15 @@ def unmatched_customers(resolved: DataFrame) -> DataFrame:
 
 
 def alias_conflicts(master: DataFrame) -> DataFrame:
-    """Every (alias, record) of aliases that more than one record offers."""
+    """Every (alias, record) of aliases that more than one record offers.
+
+    Group statistics are a partial aggregate joined back, so an alias shared
+    by a large share of all records is not gathered into one task.
+    """
     offers = alias_offers(master)
-    w = Window.partitionBy("alias")
-    return (offers.withColumn("_n", F.count("*").over(w))
-            .withColumn("_least", F.min("seq").over(w))
-            .filter(F.col("_n") > 1)
+    per_alias = (offers.groupBy("alias").agg(F.count("*").alias("_n"), F.min("seq").alias("_least"))
+                 .filter(F.col("_n") > 1))
+    return (offers.join(per_alias, "alias")
             .select("alias", "code", role_name(F.col("role")).alias("role"), "seq",
                     (F.col("seq") == F.col("_least")).alias("chosen")))
 
