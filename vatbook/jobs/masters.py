@@ -174,7 +174,7 @@ def master_as_of(spark: SparkSession, base: str,
     return v.select("code", "name", "short_name", "parent_name")
 
 
-# Reference SQL (DuckDB): listing and lookup over the masters and import files.
+# DuckDB SQL restating the query: listing and lookup over the masters and import files.
 MASTER_LISTING_SQL = """
 WITH m AS (
   SELECT 'customer' AS kind, code, name, short_name, parent_name FROM customer_master

@@ -195,7 +195,7 @@ def repeated_invoice_numbers(spark: SparkSession, base: str) -> DataFrame:
             .filter(F.col("occurrences") >= 2))
 
 
-# Reference SQL (DuckDB) over the input tables registered as views. The shared
+# DuckDB SQL restating the query over the input tables registered as views. The shared
 # part restates the sheet rules: effective upload per period, marker rows,
 # section ends, header rows and the data rows of sections with a header.
 EFFECTIVE_SHEETS_SQL = r"""
