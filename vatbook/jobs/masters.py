@@ -196,3 +196,42 @@ WITH wanted AS (
 SELECT w.kind, w.code, m.code IS NOT NULL AS found, m.name, m.short_name, m.parent_name
 FROM wanted w LEFT JOIN m ON m.kind = w.kind AND m.code = w.code
 """
+
+# DuckDB SQL restating cleansing of uploaded master rows. Unicode white space
+# is the White_Space property: ASCII space and controls, NEL and category Z.
+IMPORT_CLEANSING_SQL = r"""
+WITH rows AS (
+  SELECT DISTINCT ON (batch_id, src_row) 'customer' AS kind, batch_id, src_row, code, name, short_name, parent_name
+  FROM customer_imports
+  UNION ALL
+  SELECT DISTINCT ON (batch_id, src_row) 'supplier', batch_id, src_row, code, name, short_name, NULL
+  FROM supplier_imports
+), stripped AS (
+  SELECT kind, batch_id, src_row,
+         regexp_replace(code, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') AS code,
+         regexp_replace(name, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') AS name,
+         regexp_replace(short_name, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') AS short_name,
+         regexp_replace(parent_name, '^[\t\n\v\f\r \x{85}\p{Z}]+|[\t\n\v\f\r \x{85}\p{Z}]+$', '', 'g') AS parent_name
+  FROM rows
+), marked AS (
+  SELECT *, CASE WHEN code IS NULL OR code = '' THEN 'skipped_code'
+                 WHEN name IS NULL OR name = '' THEN 'skipped_name' ELSE 'ok' END AS status
+  FROM stripped
+)
+SELECT kind, batch_id, src_row, code, name,
+       CASE WHEN status = 'ok' THEN coalesce(short_name, '') ELSE short_name END AS short_name,
+       CASE WHEN kind = 'supplier' THEN NULL
+            WHEN status = 'ok' THEN coalesce(parent_name, '') ELSE parent_name END AS parent_name,
+       status
+FROM marked
+"""
+
+MASTER_SEARCH_SQL = """
+WITH m AS (
+  SELECT 'customer' AS kind, code, name, short_name, parent_name FROM customer_master
+  UNION ALL SELECT 'supplier', code, name, short_name, NULL FROM supplier_master
+)
+SELECT kind, code, name, short_name, parent_name FROM m
+WHERE contains(lower(coalesce(code, '') || coalesce(name, '') || coalesce(short_name, '') || coalesce(parent_name, '')),
+               lower('分公司'))
+"""

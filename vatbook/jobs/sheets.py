@@ -267,10 +267,10 @@ WITH uploads AS (
   FROM raw
 ), details AS (
   SELECT book_id, year, month, section, row_no, party_name, invoice_date,
-         round(CAST(count_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS invoice_count, invoice_no,
-         round(CAST(gross_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS gross,
-         round(CAST(net_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS net,
-         round(CAST(tax_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS tax,
+         round(TRY_CAST(count_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS invoice_count, invoice_no,
+         round(TRY_CAST(gross_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS gross,
+         round(TRY_CAST(net_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS net,
+         round(TRY_CAST(tax_num AS DECIMAL(38,16)), 2)::DECIMAL(18,2) AS tax,
          remark, fill_rgb
   FROM trimmed
   WHERE party_name IS NOT NULL AND NOT regexp_matches(party_name, '小计|合计|统计|汇总')
@@ -304,3 +304,42 @@ SELECT book_id, year, month, file_name, loaded_at, row_count, last_row,
 FROM u
 QUALIFY row_number() OVER (PARTITION BY book_id, year, month ORDER BY loaded_at DESC, file_name DESC) = 1
 """
+
+
+def _details_sql(select: str) -> str:
+    return EFFECTIVE_SHEETS_SQL + select
+
+
+# DuckDB SQL restating section totals and per-row checks over the invoice rows.
+SECTION_TOTALS_SQL = _details_sql("""
+SELECT b.book_id, b.year, b.month, b.section, '合计' AS party_name,
+       CAST(coalesce(sum(d.invoice_count), 0) AS DECIMAL(28,2)) AS invoice_count,
+       CAST(coalesce(sum(d.gross), 0) AS DECIMAL(28,2)) AS gross,
+       CAST(coalesce(sum(d.net), 0) AS DECIMAL(28,2)) AS net,
+       CAST(coalesce(sum(d.tax), 0) AS DECIMAL(28,2)) AS tax
+FROM bounds b LEFT JOIN details d USING (book_id, year, month, section)
+WHERE b.header_row IS NOT NULL
+GROUP BY b.book_id, b.year, b.month, b.section
+""")
+
+CREDIT_NOTES_SQL = _details_sql("""
+SELECT book_id, year, month, section, count(*) AS rows, count(*) FILTER (WHERE net < 0) AS credit_rows,
+       CAST(coalesce(sum(net) FILTER (WHERE net < 0), 0) AS DECIMAL(28,2)) AS credit_net,
+       CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net
+FROM details GROUP BY ALL
+""")
+
+GROSS_MISMATCH_ROWS_SQL = _details_sql("""
+SELECT book_id, year, month, section, row_no, party_name, gross, net, tax,
+       CAST(gross - net - tax AS DECIMAL(28,2)) AS gap
+FROM details
+WHERE gross IS NOT NULL AND net IS NOT NULL AND tax IS NOT NULL AND gross <> net + tax
+""")
+
+SECTION_ROLLUP_SQL = _details_sql("""
+SELECT book_id, year, month, section,
+       CAST(4 - (grouping(book_id) + grouping(year) + grouping(month) + grouping(section)) AS INTEGER) AS level,
+       count(*) AS rows, CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net,
+       CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS tax
+FROM details GROUP BY ROLLUP (book_id, year, month, section)
+""")

@@ -42,3 +42,24 @@ def voucher_preview(spark: SparkSession, base: str) -> DataFrame:
     """First five and last three lines of each draft voucher, memo cut to ten characters."""
     return vouchers.preview(Books(spark, base).draft)
 
+
+
+def _voucher_sql(select: str) -> str:
+    from vatbook.jobs.ledgers import LEDGERS_SQL
+
+    return LEDGERS_SQL + select
+
+
+# DuckDB SQL restating the posting voucher and its control totals.
+POSTING_VOUCHER_LINES_SQL = _voucher_sql("""
+SELECT * FROM posting
+""")
+
+VOUCHER_CONTROL_TOTALS_SQL = _voucher_sql("""
+SELECT book_id, year, month, count(*) AS lines,
+       CAST(sum(coalesce(debit, 0)) AS DECIMAL(28,2)) AS debit_total,
+       CAST(sum(coalesce(credit, 0)) AS DECIMAL(28,2)) AS credit_total,
+       CAST(sum(coalesce(debit, 0)) - sum(coalesce(credit, 0)) AS DECIMAL(28,2)) AS difference,
+       sum(coalesce(debit, 0)) = sum(coalesce(credit, 0)) AS balanced
+FROM posting GROUP BY ALL
+""")
