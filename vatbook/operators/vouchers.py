@@ -15,7 +15,7 @@ from vatbook.config import (ACCOUNT_OUTPUT_VAT, ACCOUNT_RECEIVABLE, ACCOUNT_REVE
                             BOOKKEEPER, DEBIT_COUNTER_ACCOUNT, K, MEMO_OUTPUT_VAT,
                             MEMO_RECEIVABLE, MEMO_REVENUE, PREPARER, REVIEWER,
                             VOUCHER_FIELDS, VOUCHER_FLAG_FIELDS, VOUCHER_TYPE)
-from vatbook.functions.amounts import MONEY_SUM, money_sum, zero_money
+from vatbook.functions.amounts import MONEY_SUM, zero_money
 
 LINE_COLUMNS = (*K, "line_no", "account", "party_name", "customer_code", "memo", "debit",
                 "credit", "counter_account", "attachments")
@@ -33,38 +33,45 @@ def posting_lines(resolved: DataFrame, ok_periods: DataFrame) -> DataFrame:
     Lines 1..N debit account 122 per receivables row (gross descending, then
     name); line N+1 credits revenue with the summed net and N+2 output VAT with
     the summed tax. A period without receivables still gets both credits, 0.00.
+
+    Each closable period contributes one sentinel row that sorts after its
+    ledger rows; one window pass numbers the lines and sums the period, and the
+    sentinel emits the two credit lines. Each input is read once.
     """
-    order = Window.partitionBy(*K).orderBy(F.desc("gross"), F.asc("party_name"))
-    debits = resolved.select(
-        *K, F.row_number().over(order).alias("line_no"),
-        F.lit(ACCOUNT_RECEIVABLE).alias("account"), "party_name", "customer_code",
-        memo(MEMO_RECEIVABLE).alias("memo"), F.col("gross").cast(MONEY_SUM).alias("debit"),
-        F.lit(None).cast(MONEY_SUM).alias("credit"),
-        F.lit(DEBIT_COUNTER_ACCOUNT).alias("counter_account"),
-        F.col("invoice_count").cast("long").alias("attachments"))
-    sums = (resolved.groupBy(*K)
-            .agg(F.count("*").alias("n"), money_sum(F.col("net")).alias("net"),
-                 money_sum(F.col("tax")).alias("tax"),
-                 F.sum("invoice_count").alias("attachments")))
     z = zero_money()
-    per_period = (ok_periods.select(*K).join(sums, list(K), "left")
-                  .select(*K, F.coalesce("n", F.lit(0)).alias("n"),
-                          F.coalesce("net", z).alias("net"), F.coalesce("tax", z).alias("tax"),
-                          F.coalesce("attachments", F.lit(0)).cast("long").alias("attachments")))
-    credit_items = F.array(
-        F.struct(F.lit(1).alias("k"), F.lit(ACCOUNT_REVENUE).alias("account"),
-                 F.lit(MEMO_REVENUE).alias("label"), F.col("net").alias("amount")),
-        F.struct(F.lit(2).alias("k"), F.lit(ACCOUNT_OUTPUT_VAT).alias("account"),
-                 F.lit(MEMO_OUTPUT_VAT).alias("label"), F.col("tax").alias("amount")))
-    credits = (per_period.select(*K, "n", "attachments", F.inline(credit_items))
-               .select(*K, (F.col("n") + F.col("k")).cast("int").alias("line_no"), "account",
-                       F.lit(None).cast("string").alias("party_name"),
-                       F.lit(None).cast("string").alias("customer_code"),
-                       F.concat(F.col("month").cast("string"), F.lit("月"), F.col("label")).alias("memo"),
-                       F.lit(None).cast(MONEY_SUM).alias("debit"),
-                       F.col("amount").cast(MONEY_SUM).alias("credit"),
-                       F.lit(ACCOUNT_RECEIVABLE).alias("counter_account"), "attachments"))
-    return debits.select(*LINE_COLUMNS).unionByName(credits.select(*LINE_COLUMNS))
+    ledger_rows = resolved.select(*K, F.lit(False).alias("_sentinel"), "party_name", "customer_code",
+                                  F.col("gross").cast(MONEY_SUM).alias("gross"),
+                                  F.col("net").cast(MONEY_SUM).alias("net"),
+                                  F.col("tax").cast(MONEY_SUM).alias("tax"),
+                                  F.col("invoice_count").cast("long").alias("invoice_count"))
+    sentinels = ok_periods.select(*K, F.lit(True).alias("_sentinel"),
+                                  F.lit(None).cast("string").alias("party_name"),
+                                  F.lit(None).cast("string").alias("customer_code"),
+                                  *[F.lit(None).cast(MONEY_SUM).alias(c) for c in ("gross", "net", "tax")],
+                                  F.lit(None).cast("long").alias("invoice_count"))
+    order = Window.partitionBy(*K).orderBy("_sentinel", F.desc("gross"), F.asc("party_name"))
+    whole = Window.partitionBy(*K)
+    numbered = ledger_rows.unionByName(sentinels).select(
+        "*", F.row_number().over(order).alias("_n"),
+        F.coalesce(F.sum("net").over(whole), z).alias("_net"),
+        F.coalesce(F.sum("tax").over(whole), z).alias("_tax"),
+        F.coalesce(F.sum("invoice_count").over(whole), F.lit(0)).cast("long").alias("_att"))
+
+    def line(k, account, party, code, label, debit, credit, counter, attachments):
+        return F.struct(k.alias("line_no"), F.lit(account).alias("account"), party.alias("party_name"),
+                        code.alias("customer_code"), memo(label).alias("memo"),
+                        debit.cast(MONEY_SUM).alias("debit"), credit.cast(MONEY_SUM).alias("credit"),
+                        F.lit(counter).alias("counter_account"), attachments.alias("attachments"))
+
+    none_s, none_m = F.lit(None).cast("string"), F.lit(None).cast(MONEY_SUM)
+    debit = line(F.col("_n").cast("int"), ACCOUNT_RECEIVABLE, F.col("party_name"), F.col("customer_code"),
+                 MEMO_RECEIVABLE, F.col("gross"), none_m, DEBIT_COUNTER_ACCOUNT, F.col("invoice_count"))
+    revenue = line(F.col("_n").cast("int"), ACCOUNT_REVENUE, none_s, none_s, MEMO_REVENUE, none_m,
+                   F.col("_net"), ACCOUNT_RECEIVABLE, F.col("_att"))
+    output_vat = line((F.col("_n") + 1).cast("int"), ACCOUNT_OUTPUT_VAT, none_s, none_s, MEMO_OUTPUT_VAT,
+                      none_m, F.col("_tax"), ACCOUNT_RECEIVABLE, F.col("_att"))
+    items = F.when(F.col("_sentinel"), F.array(revenue, output_vat)).otherwise(F.array(debit))
+    return numbered.select(*K, F.inline(items)).select(*LINE_COLUMNS)
 
 
 def draft_lines(posting: DataFrame) -> DataFrame:
