@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vatbook.config import (AMOUNT_FIELDS, HIGHLIGHT_CELL_INDEX, HIGHLIGHT_COLOURS,
-                            INVOICE_HEADERS, INVOICE_TYPES, K, SECTIONS, TOTAL_ROW_NAME)
+                            INVOICE_HEADERS, INVOICE_TYPES, K, TOTAL_ROW_NAME)
 from vatbook.functions.amounts import (MONEY_SUM, NUMBER_PATTERN, money_sum,
                                        parse_trimmed, zero_money)
 from vatbook.functions.text import has_summary_keyword, strip_ascii
 
-TEXT_FIELDS = ("party_name", "invoice_date", "invoice_no", "remark")
-
 INVOICE_COLUMNS = (*K, "section", "row_no", "party_name", "invoice_date", "invoice_count",
                    "invoice_no", "gross", "net", "tax", "remark", "fill_rgb")
 
