@@ -47,7 +47,7 @@ def voucher_preview(spark: SparkSession, base: str) -> DataFrame:
 def _voucher_sql(select: str) -> str:
     from vatbook.jobs.ledgers import LEDGERS_SQL
 
-    return LEDGERS_SQL + select
+    return LEDGERS_SQL.rstrip() + select
 
 
 # DuckDB SQL restating the posting voucher and its control totals.
@@ -63,3 +63,30 @@ SELECT book_id, year, month, count(*) AS lines,
        sum(coalesce(debit, 0)) = sum(coalesce(credit, 0)) AS balanced
 FROM posting GROUP BY ALL
 """)
+
+DRAFT_VOUCHER_LINES_SQL = _voucher_sql("""
+SELECT book_id, year, month, line_no, account, customer_code,
+       CASE WHEN account = '122' THEN party_name END AS customer_name, memo,
+       coalesce(debit, 0)::DECIMAL(28,2) AS debit, coalesce(credit, 0)::DECIMAL(28,2) AS credit,
+       CASE WHEN account = '122' THEN counter_account END AS counter_account, CAST(1 AS BIGINT) AS attachments
+FROM posting
+""")
+
+VOUCHER_PREVIEW_SQL = _voucher_sql("""
+SELECT book_id, year, month, line_no, account, substr(memo, 1, 10) AS memo_short,
+       coalesce(debit, 0)::DECIMAL(28,2) AS debit, coalesce(credit, 0)::DECIMAL(28,2) AS credit
+FROM (SELECT *, count(*) OVER (PARTITION BY book_id, year, month) AS lines FROM posting)
+WHERE line_no <= 5 OR line_no > lines - 3
+""")
+
+UNBALANCED_VOUCHERS_SQL = _voucher_sql("""
+, unbalanced AS (
+  SELECT book_id, year, month FROM posting GROUP BY ALL
+  HAVING sum(coalesce(debit, 0)) <> sum(coalesce(credit, 0))
+)
+SELECT d.book_id, d.year, d.month, d.row_no, d.section, d.party_name, d.gross, d.net, d.tax,
+       CAST(coalesce(d.gross, 0) - coalesce(d.net, 0) - coalesce(d.tax, 0) AS DECIMAL(28,2)) AS gap
+FROM details d JOIN unbalanced USING (book_id, year, month) JOIN ok_periods USING (book_id, year, month)
+WHERE d.section IN ('special', 'ordinary')
+  AND coalesce(d.gross, 0) <> coalesce(d.net, 0) + coalesce(d.tax, 0)
+""")
