@@ -343,3 +343,98 @@ SELECT book_id, year, month, section,
        CAST(coalesce(sum(tax), 0) AS DECIMAL(28,2)) AS tax
 FROM details GROUP BY ROLLUP (book_id, year, month, section)
 """)
+
+_REASONS_SQL = """
+, reasons AS (
+  SELECT *,
+         CASE WHEN party_name IS NULL THEN 'blank'
+              WHEN regexp_matches(party_name, '小计|合计|统计|汇总') THEN 'summary'
+              WHEN contains(upper(coalesce(fill_rgb, '')), 'FFFF00') OR contains(upper(coalesce(fill_rgb, '')), '92D050') THEN 'highlight'
+              WHEN NOT ((count_num IS NULL OR regexp_full_match(count_num, '-?[0-9]+(\\.[0-9]+)?'))
+                    AND (gross_num IS NULL OR regexp_full_match(gross_num, '-?[0-9]+(\\.[0-9]+)?'))
+                    AND (net_num IS NULL OR regexp_full_match(net_num, '-?[0-9]+(\\.[0-9]+)?'))
+                    AND (tax_num IS NULL OR regexp_full_match(tax_num, '-?[0-9]+(\\.[0-9]+)?'))) THEN 'bad_amount'
+         END AS reason
+  FROM trimmed
+)
+"""
+
+DROPPED_ROWS_SQL = EFFECTIVE_SHEETS_SQL.rstrip() + _REASONS_SQL + """
+SELECT book_id, year, month, section, row_no, party_name, reason, fill_rgb FROM reasons WHERE reason IS NOT NULL
+"""
+
+REJECTED_AMOUNTS_SQL = EFFECTIVE_SHEETS_SQL.rstrip() + _REASONS_SQL + """
+SELECT book_id, year, month, section, row_no, field, value FROM (
+  SELECT book_id, year, month, section, row_no, 'gross' AS field, gross_text AS value, gross_num AS num FROM reasons WHERE reason = 'bad_amount'
+  UNION ALL SELECT book_id, year, month, section, row_no, 'net', net_text, net_num FROM reasons WHERE reason = 'bad_amount'
+  UNION ALL SELECT book_id, year, month, section, row_no, 'tax', tax_text, tax_num FROM reasons WHERE reason = 'bad_amount'
+  UNION ALL SELECT book_id, year, month, section, row_no, 'invoice_count', count_text, count_num FROM reasons WHERE reason = 'bad_amount'
+) WHERE num IS NOT NULL AND NOT regexp_full_match(num, '-?[0-9]+(\\.[0-9]+)?')
+"""
+
+STRICT_COLOUR_EXCLUSIONS_SQL = EFFECTIVE_SHEETS_SQL.rstrip() + _REASONS_SQL + """
+SELECT book_id, year, month, row_no, fill_rgb, loose, strict FROM (
+  SELECT *, contains(upper(coalesce(fill_rgb, '')), 'FFFF00') OR contains(upper(coalesce(fill_rgb, '')), '92D050') AS loose,
+         right(upper(coalesce(fill_rgb, '')), 6) IN ('FFFF00', '92D050') AS strict
+  FROM reasons WHERE reason IS NULL OR reason IN ('highlight', 'bad_amount')
+) WHERE loose <> strict
+"""
+
+CLOSE_STATUS_SQL = EFFECTIVE_SHEETS_SQL + """
+SELECT m.book_id, m.year, m.month,
+       CASE WHEN count(b.section) = 0 THEN 'no_sections'
+            WHEN count(b.section) FILTER (WHERE b.header_row IS NULL) > 0 THEN 'missing_header' ELSE 'ok' END AS status,
+       coalesce(list(b.section ORDER BY b.start_row, b.ord) FILTER (WHERE b.section IS NOT NULL), []) AS sections,
+       coalesce(list(b.section ORDER BY b.start_row, b.ord) FILTER (WHERE b.section IS NOT NULL AND b.header_row IS NULL), []) AS headerless,
+       coalesce(list(b.ord ORDER BY b.start_row, b.ord) FILTER (WHERE b.section IS NOT NULL)
+                <> list(b.ord ORDER BY b.ord) FILTER (WHERE b.section IS NOT NULL), false) AS out_of_order
+FROM marks m LEFT JOIN bounds b USING (book_id, year, month)
+GROUP BY m.book_id, m.year, m.month
+"""
+
+HEADER_ANOMALIES_SQL = EFFECTIVE_SHEETS_SQL + """
+SELECT b.book_id, b.year, b.month, b.section,
+       CASE WHEN b.header_row IS NULL THEN 'missing'
+            WHEN NOT list_has_all(h.cells, ['单位名称', '日期', '发票张数', '发票号', '单票合计', '金额', '税额', '备注']) THEN 'incomplete'
+            ELSE 'reordered' END AS kind,
+       h.cells AS header
+FROM bounds b LEFT JOIN eff h ON h.book_id = b.book_id AND h.year = b.year AND h.month = b.month AND h.row_no = b.header_row
+WHERE b.header_row IS NULL
+   OR NOT list_has_all(h.cells, ['单位名称', '日期', '发票张数', '发票号', '单票合计', '金额', '税额', '备注'])
+   OR h.cells[1:8] IS DISTINCT FROM ['单位名称', '日期', '发票张数', '发票号', '单票合计', '金额', '税额', '备注']
+"""
+
+ROWS_AFTER_SECTIONS_SQL = EFFECTIVE_SHEETS_SQL + """
+SELECT e.book_id, e.year, e.month, e.row_no, e.cells[1] AS first_cell, e.cells[6] AS sixth_cell
+FROM eff e JOIN (SELECT book_id, year, month, max(end_row) AS last_end FROM bounds GROUP BY ALL) x
+  USING (book_id, year, month)
+WHERE e.row_no > x.last_end AND len(e.cells) >= 6 AND e.cells[1] IS NOT NULL
+  AND NOT regexp_matches(e.cells[1], '小计|合计|统计|汇总') AND e.cells[6] IS NOT NULL
+"""
+
+REPEATED_UPLOADS_SQL = """
+WITH g AS (SELECT file_name, loaded_at, book_id, year, month, row_no, count(*) AS n FROM sheet_rows GROUP BY ALL)
+SELECT file_name, loaded_at, any_value(book_id) AS book_id, any_value(year) AS year, any_value(month) AS month,
+       max(n) AS copies, sum(n) - count(*) AS extra_rows
+FROM g GROUP BY file_name, loaded_at HAVING max(n) > 1
+"""
+
+LATE_UPLOADS_SQL = """
+WITH u AS (SELECT DISTINCT file_name, loaded_at, book_id, year, month FROM sheet_rows),
+e AS (SELECT *, CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS TIMESTAMP) AS ended,
+             max(loaded_at) OVER (PARTITION BY book_id, year, month) AS newest FROM u)
+SELECT file_name, loaded_at, book_id, year, month,
+       CAST(floor(epoch(loaded_at - ended) / 86400) AS INTEGER) AS lag_days, newest > loaded_at AS superseded
+FROM e WHERE loaded_at > ended + INTERVAL 45 DAY
+"""
+
+FILE_PERIODS_SQL = """
+WITH f AS (
+  SELECT file_name, list(DISTINCT month) AS months,
+         nullif(regexp_extract(string_split(file_name, '/')[-1], '^[^月]*?([0-9]+)月', 1), '') AS digits
+  FROM sheet_rows GROUP BY file_name
+)
+SELECT file_name, CAST(digits AS INTEGER) AS name_month,
+       CASE WHEN digits IS NOT NULL THEN list_bool_and(list_transform(months, lambda m: m = CAST(digits AS INTEGER))) END AS matches
+FROM f
+"""
