@@ -62,3 +62,18 @@ def test_sketches_within_bounds(spark, small_dir):
     must = {r.party_name for r in counts.filter(F.col("c") >= 0.01 * n).collect()}
     never = {r.party_name for r in counts.filter(F.col("c") < 0.009 * n).collect()}
     assert must <= hh and not (hh & never)
+
+
+def test_quantiles_fall_in_rank_window(spark, small_dir):
+    d = Books(spark, small_dir).details.filter(F.col("net").isNotNull())
+    nets = {}
+    for r in d.select("year", "section", "net").collect():
+        nets.setdefault((r.year, r.section), []).append(r.net)
+    for r in sketches.approx_amount_quantiles(spark, small_dir).collect():
+        values = sorted(nets[(r.year, r.section)])
+        n = len(values)
+        assert r.n == n
+        slack = max(0.01 * n, 1)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and any(abs(k - q * n) <= slack for k in ranks)

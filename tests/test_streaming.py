@@ -37,3 +37,10 @@ def test_master_edit_stream_matches_edits_applied_in_order(spark, odd_dir):
     batch = M.apply_edits(ms, read_table(spark, odd_dir, "record_edits")).select(
         "kind", "code", "name", "short_name", "parent_name", "last_edit_id")
     assert _rows(streamed) == _rows(batch)
+
+
+def test_close_on_arrival_restart_gives_same_rows(spark, odd_dir):
+    out = tempfile.mkdtemp(prefix="arrival-")
+    first = _rows(arrival.close_on_arrival(spark, odd_dir, out))
+    again = _rows(arrival.close_on_arrival(spark, odd_dir, out))
+    assert first and first == again
