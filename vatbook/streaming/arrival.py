@@ -6,7 +6,9 @@ every micro-batch in foreachBatch: the batch's rows are appended to a staged
 table, the periods the batch touches are recomputed from everything staged,
 and their outputs are appended under a new run id with a stage marker. A
 newer upload of a period therefore replaces that period's outputs, and a
-replayed batch only writes the same outputs again.
+replayed batch only writes the same outputs again. Staged rows are
+partitioned by (year, month), so the semi-join with the touched periods
+prunes the staged folders a batch reads.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def close_on_arrival(spark: SparkSession, base: str, output_dir: str | None = No
 
     def handle(batch: DataFrame, epoch: int) -> None:
         decoded = decode_workbooks(batch).withColumn("epoch", F.lit(epoch).cast("long"))
-        decoded.write.mode("append").partitionBy("epoch").parquet(decoded_path)
+        decoded.write.mode("append").partitionBy("year", "month", "epoch").parquet(decoded_path)
         arrived = (_staged(spark, decoded_path, staged_schema).filter(F.col("epoch") == epoch)
                    .filter(F.col("error").isNull()).select(*K).distinct())
         rows = (sheet_rows_of(_staged(spark, decoded_path, staged_schema).drop("epoch"))
@@ -90,7 +92,7 @@ def streaming_receivables(spark: SparkSession, base: str, output_dir: str | None
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("append").partitionBy(
-            "epoch").parquet(staged_path)
+            "year", "month", "epoch").parquet(staged_path)
         staged = _staged(spark, staged_path, staged_schema)
         touched = staged.filter(F.col("epoch") == epoch).select(*K).distinct()
         rows = staged.drop("epoch").join(touched, list(K), "left_semi")
