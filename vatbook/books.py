@@ -97,7 +97,10 @@ class Books:
 
     @cached_property
     def posting(self) -> DataFrame:
-        return vouchers.posting_lines(self.resolved, self.ok_periods)
+        """Posting voucher lines from one pass over the layout (ledger and period sentinels)."""
+        rows = matching.resolve(ledgers.receivables_with_periods(self.layout), self.aliases)
+        return vouchers.number_lines(rows.select(
+            *vouchers.K, "_sentinel", "party_name", "customer_code", "gross", "net", "tax", "invoice_count"))
 
     @cached_property
     def draft(self) -> DataFrame:

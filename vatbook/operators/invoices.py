@@ -44,17 +44,19 @@ def _cell_of(header: Column, name: str) -> Column:
     return F.try_element_at(F.col("cells"), F.nullif(pos, F.lit(0)))
 
 
-def data_rows(layout: DataFrame) -> DataFrame:
+def data_rows(layout: DataFrame, with_period_rows: bool = False) -> DataFrame:
     """Every row inside a section's data range, with raw field texts and the drop reason.
 
     reason is null for a kept row, else the first of 'blank', 'summary',
     'highlight', 'bad_amount' that applies. Amount texts are trimmed once into
     *_num columns that parsing reads.
     """
-    rows = layout.filter(F.col("section").isNotNull())
+    period_row = F.col("row_no") == F.col("max_row")
+    keep = F.col("section").isNotNull() | period_row if with_period_rows else F.col("section").isNotNull()
+    rows = layout.filter(keep).withColumn("_period_row", period_row)
     header = F.col("header_cells")
     raw = [_cell_of(header, title).alias(f"{field}_text") for title, field in INVOICE_HEADERS]
-    df = rows.select(*K, "section", "row_no", "period_ok", "cells",
+    df = rows.select(*K, "section", "row_no", "period_ok", "cells", "_period_row",
                      fill_of_colour_cell().alias("fill_rgb"), *raw)
     df = df.select("*", *[strip_ascii(F.col(f"{f}_text")).alias(f"{f}_num") for f in AMOUNT_FIELDS])
     valid = [F.col(f"{f}_num").isNull() | F.col(f"{f}_num").rlike(NUMBER_PATTERN) for f in AMOUNT_FIELDS]
@@ -67,8 +69,8 @@ def data_rows(layout: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def typed(rows: DataFrame) -> DataFrame:
-    """Typed invoice columns from the raw field texts."""
+def typed(rows: DataFrame, *extra: str) -> DataFrame:
+    """Typed invoice columns from the raw field texts, plus any extra columns named."""
     return rows.select(
         *K, "section", "row_no",
         F.col("party_name_text").alias("party_name"),
@@ -79,7 +81,7 @@ def typed(rows: DataFrame) -> DataFrame:
         parse_trimmed(F.col("net_num")).alias("net"),
         parse_trimmed(F.col("tax_num")).alias("tax"),
         F.col("remark_text").alias("remark"),
-        "fill_rgb", "period_ok")
+        "fill_rgb", "period_ok", "_period_row", *extra)
 
 
 def invoice_details(layout: DataFrame) -> DataFrame:

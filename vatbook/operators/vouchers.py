@@ -33,25 +33,30 @@ def posting_lines(resolved: DataFrame, ok_periods: DataFrame) -> DataFrame:
     Lines 1..N debit account 122 per receivables row (gross descending, then
     name); line N+1 credits revenue with the summed net and N+2 output VAT with
     the summed tax. A period without receivables still gets both credits, 0.00.
-
-    Each closable period contributes one sentinel row that sorts after its
-    ledger rows; one window pass numbers the lines and sums the period, and the
-    sentinel emits the two credit lines. Each input is read once.
     """
-    z = zero_money()
-    ledger_rows = resolved.select(*K, F.lit(False).alias("_sentinel"), "party_name", "customer_code",
-                                  F.col("gross").cast(MONEY_SUM).alias("gross"),
-                                  F.col("net").cast(MONEY_SUM).alias("net"),
-                                  F.col("tax").cast(MONEY_SUM).alias("tax"),
-                                  F.col("invoice_count").cast("long").alias("invoice_count"))
     sentinels = ok_periods.select(*K, F.lit(True).alias("_sentinel"),
                                   F.lit(None).cast("string").alias("party_name"),
                                   F.lit(None).cast("string").alias("customer_code"),
                                   *[F.lit(None).cast(MONEY_SUM).alias(c) for c in ("gross", "net", "tax")],
                                   F.lit(None).cast("long").alias("invoice_count"))
+    rows = resolved.select(*K, F.lit(False).alias("_sentinel"), "party_name", "customer_code",
+                           *[F.col(c).cast(MONEY_SUM).alias(c) for c in ("gross", "net", "tax")],
+                           F.col("invoice_count").cast("long").alias("invoice_count"))
+    return number_lines(rows.unionByName(sentinels))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """Voucher lines from resolved ledger rows plus one sentinel row per closable period.
+
+    rows: K, _sentinel, party_name, customer_code, gross, net, tax,
+    invoice_count. The sentinel sorts after its period's ledger rows; one
+    window pass numbers the lines and sums the period, and the sentinel emits
+    the two credit lines, so the input is read once.
+    """
+    z = zero_money()
     order = Window.partitionBy(*K).orderBy("_sentinel", F.desc("gross"), F.asc("party_name"))
     whole = Window.partitionBy(*K)
-    numbered = ledger_rows.unionByName(sentinels).select(
+    numbered = rows.select(
         "*", F.row_number().over(order).alias("_n"),
         F.coalesce(F.sum("net").over(whole), z).alias("_net"),
         F.coalesce(F.sum("tax").over(whole), z).alias("_tax"),
