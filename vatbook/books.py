@@ -95,10 +95,17 @@ class Books:
     def unmatched(self) -> DataFrame:
         return matching.unmatched_customers(self.resolved)
 
+    @cached_property
+    def ledgers_with_periods(self) -> DataFrame:
+        """Both ledgers and one sentinel row per closable period, from one pass over the layout."""
+        return ledgers.ledgers_with_periods(self.layout)
+
     @cached_property
     def posting(self) -> DataFrame:
         """Posting voucher lines from one pass over the layout (ledger and period sentinels)."""
-        rows = matching.resolve(ledgers.receivables_with_periods(self.layout), self.aliases)
+        rows = matching.resolve(
+            self.ledgers_with_periods.filter(F.col("_sentinel") | (F.col("side") == "receivable")).drop("side"),
+            self.aliases)
         return vouchers.number_lines(rows.select(
             *vouchers.K, "_sentinel", "party_name", "customer_code", "gross", "net", "tax", "invoice_count"))
 

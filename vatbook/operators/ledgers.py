@@ -29,34 +29,54 @@ def ledger(details: DataFrame, sections) -> DataFrame:
                  F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("long").alias("invoice_count")))
 
 
-def receivables_with_periods(layout: DataFrame) -> DataFrame:
-    """Receivables plus one sentinel row (_sentinel true, null name) per closable period.
+def ledgers_with_periods(layout: DataFrame) -> DataFrame:
+    """Both ledgers (side 'receivable' or 'payable') plus one sentinel row (_sentinel true,
+    null side and name) per closable period, from one pass over the layout.
 
-    Both come out of one pass over the layout: the invoice-row pass also
-    keeps each sheet's last row, which carries the period's columns, so
-    consumers that need every closable period and its ledger read the sheet
-    rows once.
+    The invoice-row pass also keeps each sheet's last row, which carries the
+    period's columns, so consumers that need every closable period and its
+    ledgers read the sheet rows once.
     """
     from vatbook.operators.invoices import data_rows, typed
 
     rows = (data_rows(layout, with_period_rows=True).filter(F.col("period_ok"))
-            .withColumn("_kept", F.col("reason").isNull() & F.col("section").isin(*SALES_SECTIONS)))
-    parsed = typed(rows, "_kept").select(*K, "party_name", "gross", "net", "tax", "invoice_count",
-                                         "_kept", "_period_row")
+            .withColumn("_kept", F.col("reason").isNull() & F.col("section").isNotNull()))
+    parsed = typed(rows, "_kept")
+    side = F.when(F.col("section") == "input", F.lit("payable")).otherwise(F.lit("receivable"))
     items = F.array(
-        F.when(F.col("_kept"), F.struct(F.lit(False).alias("_sentinel"), F.col("party_name"), F.col("gross"),
-                                        F.col("net"), F.col("tax"), F.col("invoice_count"))),
-        F.when(F.col("_period_row"), F.struct(F.lit(True).alias("_sentinel"),
+        F.when(F.col("_kept"), F.struct(F.lit(False).alias("_sentinel"), side.alias("side"), F.col("party_name"),
+                                        F.col("gross"), F.col("net"), F.col("tax"), F.col("invoice_count"))),
+        F.when(F.col("_period_row"), F.struct(F.lit(True).alias("_sentinel"), F.lit(None).cast("string").alias("side"),
                                               F.lit(None).cast("string").alias("party_name"),
                                               *[F.lit(None).cast("decimal(18,2)").alias(c)
                                                 for c in ("gross", "net", "tax", "invoice_count")])))
     flat = parsed.select(*K, F.inline(F.filter(items, lambda x: x.isNotNull())))
-    return (flat.groupBy(*K, "_sentinel", "party_name")
+    return (flat.groupBy(*K, "_sentinel", "side", "party_name")
             .agg(money_sum(F.col("gross")).alias("gross"), money_sum(F.col("net")).alias("net"),
                  money_sum(F.col("tax")).alias("tax"),
                  F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("long").alias("invoice_count")))
 
 
+def receivables_with_periods(layout: DataFrame) -> DataFrame:
+    """Receivables plus one sentinel row per closable period, from one pass over the layout."""
+    both = ledgers_with_periods(layout)
+    return both.filter(F.col("_sentinel") | (F.col("side") == "receivable")).drop("side")
+
+
+def totals_from_single_pass(both: DataFrame) -> DataFrame:
+    """ledger_totals from ledgers_with_periods: one row per closable period and side."""
+    def side_aggs(name):
+        on = ~F.col("_sentinel") & (F.col("side") == name)
+        return [F.count_if(on).alias(f"{name}_parties"),
+                *[money_sum(F.when(on, F.col(c))).alias(f"{name}_{c}") for c in ("gross", "net", "tax")]]
+    per_period = both.groupBy(*K).agg(*side_aggs("receivable"), *side_aggs("payable"))
+    items = F.array(*[F.struct(F.lit(name).alias("side"), F.col(f"{name}_parties").alias("parties"),
+                               *[F.col(f"{name}_{c}").alias(c) for c in ("gross", "net", "tax")])
+                      for name in ("receivable", "payable")])
+    return per_period.select(*K, F.inline(items)).select(
+        *K, "side", F.col("parties").cast("long").alias("parties"), "gross", "net", "tax")
+
+
 def receivables(details: DataFrame) -> DataFrame:
     """Issued invoices (special plus ordinary) by exact counterparty name per period."""
     return ledger(details, SALES_SECTIONS)
