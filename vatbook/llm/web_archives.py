@@ -106,7 +106,8 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
     lines = data[at:head_end].decode("utf-8", "replace").split(_BREAK)[1:]
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = headers.get("content-length", "")
-    if not {"warc-type", "warc-record-id", "warc-date"} <= headers.keys() or not (length.isascii() and length.isdigit()):
+    complete = {"warc-type", "warc-record-id", "warc-date"} <= headers.keys() and all(":" in line for line in lines)
+    if not (complete and length.isascii() and length.isdigit()):
         return None
     end = head_end + 4 + int(length)
     if data[end:end + 4] != b"\r\n\r\n":
