@@ -7,16 +7,20 @@ import glob
 import gzip
 import hashlib
 
+import pytest
+
 from vatbook.llm.web_archives import mark_revisits, read_archives, salvage, write_archives
 
 
-def test_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("compress", [True, False])
+def test_round_trip(spark, tmp_path, compress):
     trap = "WARC/1.1\r\nWARC-Type: response\r\n\r\n\r\n\r\n"  # looks like a record inside a page
     rows = [(1, "http://a/ b", "<p>é\n</p>"), (2, None, "<p>é\n</p>"), (3, "u", None), (0, "u", ""), (4, "u", trap), (4, "u", trap),
-            (None, "u", "<p>é\n</p>"), (5, "u", "x" * 300_000), (6, "u", "\r\n\r\n")]
+            (None, "u", "<p>é\n</p>"), (5, "u", "x" * 17_000_000), (6, "u", "\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     path = str(tmp_path / "archives")
-    write_archives(mark_revisits(pages.withColumn("payload_digest", pages.url)), path, records_per_file=2)
+    write_archives(mark_revisits(pages.withColumn("payload_digest", pages.url)), path, records_per_file=2,
+                   compress=compress)
     records = read_archives(spark, path)
     assert records.where("status = 'gap'").count() == 0
     got = sorted((str(r.page_id), r.payload_bytes, r.payload_digest, r.record_type, r.refers_to, r.payload)
@@ -35,7 +39,7 @@ def test_round_trip(spark, tmp_path):
 def _archive(spark, tmp_path, n=6):
     pages = spark.range(n).selectExpr("id as page_id", "'http://x' as url", "repeat(cast(id as string), 50) as html")
     path = str(tmp_path / "archive")
-    write_archives(mark_revisits(pages).coalesce(1), path)
+    write_archives(mark_revisits(pages).coalesce(1), path, compress=False)
     return open(glob.glob(path + "/part-*")[0], "rb").read()
 
 

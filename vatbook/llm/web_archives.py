@@ -1,14 +1,15 @@
 """Write pages as WARC files and read WARC files back, damaged ones included.
 
-The files are plain WARC 1.1, written by Spark's text writer, whose line
-separator ends each record. The reader also takes gzip files with one member
-for each record. It checks every record; after a failure, it searches for the
-next valid member or version line, goes on there and logs the bytes between.
+The files are WARC 1.1, gzipped with one member for each record or plain, and
+written by Spark's text writer, whose line separator ends each record. The
+reader checks every record; after a failure, it searches for the next valid
+member or version line, goes on there and logs the bytes between.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -66,7 +67,22 @@ def _header(name: str, value: Column | str) -> Column:
     return F.concat(F.lit(f"{name}: "), value if isinstance(value, Column) else F.lit(value), F.lit(_BREAK))
 
 
-def write_archives(pages: DataFrame, path: str, *, date: str = DATE, records_per_file: int = RECORDS_PER_FILE) -> None:
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, which is always zero.
+
+    A member ends with its 32-bit length, so that byte is zero below 16 MiB; a
+    larger record is followed by an empty member.
+    """
+    for batch in batches:
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py().encode(), 6, mtime=0)
+            if member[-1]:
+                member += gzip.compress(b"", mtime=0)
+            yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], pa.binary())], ["value"])
+
+
+def write_archives(pages: DataFrame, path: str, *, date: str = DATE, records_per_file: int = RECORDS_PER_FILE,
+                   compress: bool = True) -> None:
     """Write the result of mark_revisits as WARC files into a new folder."""
     record_uri = lambda page_id: F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
     block = F.concat(F.lit(_HTTP_HEAD), F.col("payload_bytes").cast("string"), F.lit(_BREAK * 2),
@@ -82,8 +98,11 @@ def write_archives(pages: DataFrame, path: str, *, date: str = DATE, records_per
         F.when(revisit, _header("WARC-Refers-To", record_uri(F.col("refers_to")))),
         _header("Content-Type", "application/http;msgtype=response"),
         _header("Content-Length", F.octet_length(block).cast("string")), F.lit(_BREAK))
-    (pages.select(F.concat(head, block).alias("value")).write.option("lineSep", _BREAK * 2)
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    records, end = pages.select(F.concat(head, block).alias("value")), _BREAK * 2
+    if compress:
+        records = records.select(F.concat("value", F.lit(end)).alias("value")).mapInArrow(_members, "value binary")
+        records, end = records.select(F.col("value").cast("string")), "\0"
+    records.write.option("lineSep", end).option("maxRecordsPerFile", records_per_file).text(path)
 
 
 def _id(uri: str | None) -> int | None:
@@ -128,15 +147,18 @@ def parse_record(data: bytes, at: int) -> tuple[int, dict] | None:
         "payload": payload.decode("utf-8", "replace") if kind == "response" else None}
 
 
-def _parse_member(data: bytes, at: int) -> tuple[int, dict] | None:
-    """End and fields of the valid gzip member at `at` that holds one valid record, else None."""
-    unzip = zlib.decompressobj(31)
+def _parse_member(data: bytes, at: int) -> tuple[int, dict | None] | None:
+    """End and fields of the valid gzip member at `at` that holds one valid record or nothing, else None."""
+    unzip, parts, view = zlib.decompressobj(31), [], memoryview(data)
     try:
-        record = unzip.decompress(data[at:])
+        while not unzip.eof and at < len(data):
+            parts.append(unzip.decompress(view[at:at + (1 << 16)]))
+            at = min(at + (1 << 16), len(data)) - len(unzip.unused_data)
     except zlib.error:
         return None
-    parsed = parse_record(record, 0) if unzip.eof else None
-    return (len(data) - len(unzip.unused_data), parsed[1]) if parsed and parsed[0] == len(record) else None
+    record = b"".join(parts)
+    parsed = parse_record(record, 0) if record else (0, None)
+    return (at, parsed[1]) if unzip.eof and parsed and parsed[0] == len(record) else None
 
 
 def salvage(data: bytes) -> Iterator[dict]:
@@ -147,7 +169,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         if parsed:
             if gap < at:
                 yield {"offset": gap, "status": "gap", "skipped_bytes": at - gap}
-            yield {"offset": at, "status": "record", "skipped_bytes": 0, **parsed[1]}
+            if parsed[1]:
+                yield {"offset": at, "status": "record", "skipped_bytes": 0, **parsed[1]}
             at = gap = parsed[0]
         else:
             line = _VERSION.search(data, at + 1)
