@@ -100,7 +100,8 @@ def word_vectors(frequent: FrequentWords, contexts: np.ndarray) -> np.ndarray:
 
 
 def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str) -> DataFrame:
-    """Replace the text column by `features`: the mean of the text's word vectors and its log length."""
+    """Replace the text column by `features`: the mean of the text's word vectors, its share of repeated
+    neighbours and its log length."""
     shared = documents.sparkSession.sparkContext.broadcast((frequent, vectors))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +110,16 @@ def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.nd
             pooled = []
             for chunk in text_chunks(batch.column(text)):
                 hashes, shape, first = _tokens(chunk)
-                values = np.vstack((vectors[_numbers(hashes, shape, frequent)], np.zeros((1, vectors.shape[1]), np.float32)))
+                repeats = np.zeros((len(hashes) + 1, 1), np.float32)
+                repeats[1:-1, 0] = hashes[1:] == hashes[:-1]
+                repeats[first] = 0
+                values = np.zeros((len(hashes) + 1, vectors.shape[1]), np.float32)
+                values[:-1] = vectors[_numbers(hashes, shape, frequent)]
+                values = np.hstack((values, repeats))
                 n = np.diff(first)[:, None]
                 sums = np.where(n > 0, np.add.reduceat(values, first[:-1]), 0)
                 pooled.append(np.hstack((sums / np.maximum(n, 1), np.log1p(n))).astype(np.float32))
-            width = vectors.shape[1] + 1
+            width = vectors.shape[1] + 2
             flat = np.concatenate(pooled).ravel() if pooled else np.zeros(0, np.float32)
             features = pa.FixedSizeListArray.from_arrays(pa.array(flat), width).cast(pa.list_(pa.float32()))
             at = batch.schema.get_field_index(text)

@@ -64,8 +64,22 @@ class FrequentWords:
 
 
 def frequent_words(counts: DataFrame, size: int) -> FrequentWords:
-    """The `size` most frequent words of count_words' result; ties go to the smaller hash."""
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    """The most frequent words of count_words' result, at most `size` of them.
+
+    All words of at least some count are taken, the smallest count that keeps
+    to the size on a scale of 16 steps for each doubling.
+    """
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    least, total = None, 0
+    for row in steps:
+        total += row["count"]
+        if total > size:
+            break
+        least = row["step"]
+    top = counts.where(step >= F.lit(least)).toArrow()
     word, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(word)
-    return FrequentWords(word[order], n[order], np.arange(len(word))[order])
+    rank = np.empty(len(word), np.int64)
+    rank[np.lexsort((word, -n))] = np.arange(len(word))
+    return FrequentWords(word[order], n[order], rank[order])
