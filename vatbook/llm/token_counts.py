@@ -8,6 +8,7 @@ once, and the nodes where words end store their token counts.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -60,12 +61,16 @@ class PrefixScorer:
 
 
 def read_pieces(path: str) -> dict[str, float]:
-    """Pieces and scores of a sentencepiece model file, without control, byte and unused pieces."""
+    """Pieces of a sentencepiece BPE file with log probabilities, without control, byte and unused pieces.
+
+    Such a file gives each piece's negative rank instead of a probability; by
+    Zipf's law, the probability falls as the rank grows.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     skipped = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
-    return {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size()) if not skipped(i)}
+    return {model.id_to_piece(i): -math.log(2 - model.get_score(i)) for i in range(model.get_piece_size()) if not skipped(i)}
 
 
 def count_tokens(documents: DataFrame, pieces: dict[str, float], *, text: str = "text") -> DataFrame:
