@@ -85,3 +85,15 @@ def test_graphs_on_odd_master(spark, odd_dir):
     assert got == brute_parents(rows)
     clusters = {r.code: (r.cluster_id, r.size) for r in graphs.alias_clusters(master).collect()}
     assert clusters == brute_clusters(rows)
+
+
+def test_long_chain_is_one_component(spark):
+    import random
+
+    from vatbook.session import shared_dir
+
+    shared_dir(spark)
+    nodes = list(range(5000))
+    random.Random(1).shuffle(nodes)
+    found = graphs.connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long"))
+    assert sorted((r.node, r.component) for r in found.collect()) == [(i, 0) for i in range(5000)]

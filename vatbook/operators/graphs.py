@@ -2,7 +2,7 @@
 
 Both are iterative joins whose number of rounds grows with the logarithm of
 the longest chain, not with the data: parent chains use pointer doubling,
-clusters use minimum-label propagation with pointer jumping. Neither emits
+clusters alternate between a node's larger and smaller neighbours. Neither emits
 pairs of records; a shared alias is reduced by a partial aggregate, however
 many records offer it. Each round's state is checkpointed to the shared
 folder, so lineage stays short and a lost executor recomputes one round.
@@ -30,8 +30,9 @@ def parent_links(master: DataFrame) -> DataFrame:
     by_name = master.groupBy("name").agg(F.min(F.struct("seq", "code")).alias("p")).select(
         F.col("name").alias("_pname"), F.col("p.code").alias("parent_code"))
     has_parent = F.col("parent_name").isNotNull() & (F.col("parent_name") != "")
-    linked = master.join(by_name, master["parent_name"] == by_name["_pname"], "left")
-    return linked.select(
+    linked = master.where(has_parent).join(by_name, F.col("parent_name") == F.col("_pname"), "left")
+    single = master.where(~has_parent).withColumns({c: F.lit(None).cast("string") for c in ("_pname", "parent_code")})
+    return linked.unionByName(single).select(
         "code", "name",
         F.when(has_parent, F.col("parent_code")).alias("parent_code"),
         F.when(has_parent & F.col("parent_code").isNull(), F.col("parent_name")).alias("dangling"))
@@ -74,26 +75,38 @@ def alias_edges(master: DataFrame) -> DataFrame:
             .filter(F.col("alias").isNotNull() & (F.col("alias") != "")).distinct())
 
 
-def alias_clusters(master: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every node of an undirected graph: (node, component), its least node.
+
+    `edges` has two columns of one type. Rounds alternate two steps until
+    nothing changes: every node first points its larger neighbours, then its
+    smaller ones, to the least node it sees. Their number grows with the
+    logarithm of the graph's size, even for long chains.
+    """
+    a, b = edges.columns
+    edges = _cut(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct())
+    while True:
+        both = edges.unionAll(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+        new = _cut(small.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct())
+        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
+            break
+        edges = new
+    tops = edges.select(F.col("v").alias("u"), "v").distinct()
+    return edges.unionAll(tops).toDF("node", "component")
+
+
+def alias_clusters(master: DataFrame) -> DataFrame:
     """Connected components of records linked by any shared alias text.
 
     cluster_id is the least code of the component; size its number of records.
     """
-    edges = _cut(alias_edges(master))
-    labels = _cut(master.select("code", F.col("code").alias("label")))
-    for _ in range(max_rounds):
-        per_alias = (edges.join(labels, "code").groupBy("alias").agg(F.min("label").alias("_m")))
-        per_code = edges.join(per_alias, "alias").groupBy("code").agg(F.min("_m").alias("_m"))
-        step = (labels.join(per_code, "code", "left")
-                .select("code", F.least("label", F.coalesce("_m", "label")).alias("label")))
-        jump = step.select(F.col("code").alias("_lc"), F.col("label").alias("_ll"))
-        new = (step.join(jump, step["label"] == jump["_lc"], "left")
-               .select("code", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        new = _cut(new)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "code")
-                   .filter(F.col("label") != F.col("_old")))
-        labels = new
-        if changed.isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("code", F.col("label").alias("cluster_id"), "size")
+    offers = _cut(alias_edges(master))
+    least = offers.groupBy("alias").agg(F.min("code").alias("least"), F.max("code").alias("most")).where("least < most")
+    components = connected_components(offers.join(least, "alias").select("code", "least"))
+    labels = _cut(master.select("code").join(components, F.col("code") == F.col("node"), "left")
+                  .select("code", F.coalesce("component", "code").alias("cluster_id")))
+    return labels.join(labels.groupBy("cluster_id").agg(F.count("*").alias("size")), "cluster_id").select("code", "cluster_id", "size")
