@@ -133,18 +133,10 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents without their text, with n_shingles and component_id.
-
-    component_id is the smallest key that links reach, the document's own
-    included. Texts without words, null ones too, have no shingles and link to
-    nothing. Repeated rows are kept and link to each other; a null key never
-    names a group that has another one. `documents` must be read from files,
-    since rows are numbered anew for each use.
-    """
+def _group_rows(documents: DataFrame, text: str) -> DataFrame:
+    """The numbered documents (_row) without their text, with n_shingles and _group, null without shingles."""
     spark = documents.sparkSession
     path = work_path(spark, "near_duplicates")
-    documents = documents.drop("n_shingles", "component_id").withColumn("_row", F.monotonically_increasing_id())
     frequent = frequent_words(count_words(documents.select(text)), FREQUENT_WORDS)
     _describe_sets(documents, text, frequent).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
@@ -196,13 +188,39 @@ def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
 
-    labelled = sets.join(groups.toDF("_set", "_group"), "_set", "left").withColumn("_group", F.coalesce("_group", "_set"))
+    labelled = sets.drop("_prefix", "_bits").join(groups.toDF("_set", "_group"), "_set", "left")
+    return labelled.withColumn("_group", F.coalesce("_group", "_set")).drop("_set")
+
+
+def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The documents without their text, with n_shingles and component_id.
+
+    component_id is the smallest key that links reach, the document's own
+    included. Texts without words, null ones too, have no shingles and link to
+    nothing. Repeated rows are kept and link to each other; a null key never
+    names a group that has another one. `documents` must be read from files,
+    since rows are numbered anew for each use.
+    """
+    documents = documents.drop("n_shingles", "component_id").withColumn("_row", F.monotonically_increasing_id())
+    labelled = _group_rows(documents, text)
     least = labelled.where("_group is not null").groupBy("_group").agg(F.min(key).alias("component_id"))
     return labelled.join(least, "_group", "left").select(
         *(c for c in documents.columns if c not in (text, "_row")), "n_shingles",
         F.coalesce("component_id", key).alias("component_id"))
 
 
+def drop_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest key, and all texts without words."""
+    documents = documents.withColumn("_row", F.monotonically_increasing_id())
+    path = work_path(documents.sparkSession, "near_duplicate_rows")
+    _group_rows(documents.select("_row", key, text), text).write.parquet(path)
+    rows = documents.sparkSession.read.parquet(path)
+    first = rows.where("_group is not null").groupBy("_group").agg(
+        F.min(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), "_row")).alias("first"))
+    kept = first.select("first._row").unionAll(rows.where("_group is null").select("_row"))
+    return documents.join(kept, "_row", "left_semi").drop("_row")
+
+
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))

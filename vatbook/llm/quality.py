@@ -99,8 +99,9 @@ def word_vectors(frequent: FrequentWords, contexts: np.ndarray) -> np.ndarray:
     return np.hstack((contexts / np.maximum(norms, 1e-9), own)).astype(np.float32)
 
 
-def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str) -> DataFrame:
-    """Replace the text column by `features`: the mean of the text's word vectors, its share of repeated
+def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str,
+                   keep_text: bool = False) -> DataFrame:
+    """Add `features`, in place of the text unless that is kept: the mean of the text's word vectors, its share of repeated
     neighbours and its log length."""
     shared = documents.sparkSession.sparkContext.broadcast((frequent, vectors))
 
@@ -122,12 +123,11 @@ def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.nd
             width = vectors.shape[1] + 2
             flat = np.concatenate(pooled).ravel() if pooled else np.zeros(0, np.float32)
             features = pa.FixedSizeListArray.from_arrays(pa.array(flat), width).cast(pa.list_(pa.float32()))
-            at = batch.schema.get_field_index(text)
-            yield batch.set_column(at, "features", features)
+            kept = batch if keep_text else batch.remove_column(batch.schema.get_field_index(text))
+            yield pa.RecordBatch.from_arrays([*kept.columns, features], [*kept.schema.names, "features"])
 
-    schema = ", ".join("features array<float>" if f.name == text else f"`{f.name}` {f.dataType.simpleString()}"
-                       for f in documents.schema)
-    return documents.mapInArrow(pool, schema)
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if keep_text or f.name != text]
+    return documents.mapInArrow(pool, ", ".join([*schema, "features array<float>"]))
 
 
 class TwoLayerNetwork:
@@ -175,8 +175,9 @@ class TwoLayerNetwork:
 
 
 def score_quality(documents: DataFrame, labels: DataFrame, *, learn: Column | None = None, text: str = "text",
-                  key: str = "doc_id", label: str = "quality", training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """The documents without their text, with `score`, the probability of label 1.
+                  key: str = "doc_id", label: str = "quality", training_rows: int = TRAINING_ROWS,
+                  keep_text: bool = False) -> DataFrame:
+    """The documents with `score`, the probability of label 1, and without their text unless that is kept.
 
     Word vectors come from all texts. The network learns from at most
     `training_rows` labelled documents that meet `learn`, chosen by a hash of
@@ -189,7 +190,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, learn: Column | No
     frequent = frequent_words(count_words(texts, lambda chunk: _tokens(chunk)[0]), VOCABULARY)
     vectors = word_vectors(frequent, _sum_contexts(texts, frequent))
     path = work_path(documents.sparkSession, "quality_features")
-    pool_documents(documents, frequent, vectors, text).write.parquet(path)
+    columns = documents.columns if not keep_text else ["_learn", key, text]
+    pool_documents(documents.select(columns), frequent, vectors, text).write.parquet(path)
     pooled = documents.sparkSession.read.parquet(path)
     sample = (pooled.where("_learn").join(labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label")), key)
               .select("features", "_label", F.xxhash64(key).alias("_order")).orderBy("_order").limit(training_rows).toArrow())
@@ -207,6 +209,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, learn: Column | No
             return pd.Series(np.full(len(features), known))
         return pd.Series(network.predict(np.vstack(features.to_numpy())))
 
+    if keep_text:
+        pooled = pool_documents(documents, frequent, vectors, text, keep_text)
     return pooled.withColumn("score", predict("features")).drop("features", "_learn")
 
 
