@@ -8,7 +8,8 @@ lists short:
 
 - Sets in one list are first compared with the list's head alone. What links
   to the head is in its group, so pairs inside a group are answered by the
-  head's answers and never looked at.
+  head's answers and never looked at. Sets left out are then compared with a
+  few members of the head's group, and only what is still apart with all.
 - Of the other pairs, those whose positions in the list leave too few common
   shingles are skipped, as are those whose bitmaps differ too much.
 
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from vatbook.llm.word_tables import FrequentWords, count_words, frequent_words, lower_words
 from vatbook.llm.words import Chunk, mix, text_chunks
@@ -33,6 +35,8 @@ WIDTH = 5
 SIMILAR = 75
 FREQUENT_WORDS = 1 << 18
 BROADCAST_ROWS = 1 << 20
+PARTNERS = 4
+GAIN = 0.01
 
 
 def ordered_shingles(chunk: Chunk, frequent: FrequentWords, width: int = WIDTH) -> Iterator[np.ndarray]:
@@ -142,11 +146,13 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
     sets = spark.read.parquet(f"{path}/sets")
     kept = sets.where("_prefix is not null")
 
-    index = kept.select(F.col("_set").alias("set"), F.col("n_shingles").cast("int").alias("n"),
-                        F.posexplode("_prefix").alias("at", "shingle"))
-    heads = (index.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("other"))
-             .where("head < other").select("shingle", "head"))
-    index.join(heads, "shingle").distinct().write.parquet(f"{path}/lists")
+    # Both uses of the index read the same columns, so Spark deals it out by shingle only once.
+    index = (kept.select(F.col("_set").alias("set"), F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle"))
+             .select("shingle", "set", (F.shiftleft("n", 32) + F.col("at")).alias("place")).repartition("shingle"))
+    heads = (index.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("other"), F.min("place").alias("least"))
+             .where("head < other and least >= 0").select("shingle", "head"))
+    size_and_place = {"n": F.shiftright("place", 32).cast("int"), "at": F.col("place").bitwiseAND((1 << 32) - 1).cast("int")}
+    index.join(heads, "shingle").distinct().withColumns(size_and_place).drop("place").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
 
     bitmaps = kept.groupBy(F.col("_set").alias("set")).agg(F.first("n_shingles").alias("n"), F.first("_bits").alias("bits"))
@@ -171,12 +177,26 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
         pairs.write.parquet(f"{path}/{name}_links")
         return spark.read.parquet(f"{path}/{name}_links")
 
+    def with_groups(groups: DataFrame) -> DataFrame:
+        return (lists.where("set != head").join(groups.toDF("set", "group"), "set", "left")
+                .join(groups.toDF("head", "head_group"), "head", "left")
+                .withColumns({"group": F.coalesce("group", "set"), "head_group": F.coalesce("head_group", "head")}))
+
     links = linked(possible(lists.where("set != head").select(F.col("head").alias("a"), F.col("set").alias("b")), "heads"), "heads")
     groups = connected_components(links)
-
-    grouped = (lists.where("set != head").join(groups.toDF("set", "group"), "set", "left")
-               .join(groups.toDF("head", "head_group"), "head", "left")
-               .withColumns({"group": F.coalesce("group", "set"), "head_group": F.coalesce("head_group", "head")}))
+    turn, gain = 0, True
+    while gain:
+        # Sets that their heads left out meet a few members of the heads' groups, as long as that pays.
+        grouped, draw = with_groups(groups), F.xxhash64("shingle", "set")
+        members = grouped.where("group = head_group").groupBy("shingle").agg(F.min_by("set", draw).alias("a"))
+        order = Window.partitionBy("b").orderBy(F.xxhash64("a", F.lit(turn)))
+        tried = (grouped.where("group != head_group").select("shingle", F.col("set").alias("b")).join(members, "shingle")
+                 .select("a", "b").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PARTNERS))
+        more = linked(possible(tried.select("a", "b"), f"members{turn}"), f"members{turn}")
+        turn, gain = turn + 1, more.count() > GAIN * lists.select("set").distinct().count()
+        links = links.unionAll(more)
+        groups = connected_components(links)
+    grouped = with_groups(groups)
     apart = side(grouped.where("group != head_group").select("shingle", "set", "n", "at", "group"), "a")
     others = side(grouped.select("shingle", "set", "n", "at", "group", (F.col("group") != F.col("head_group")).alias("apart")), "b")
     room = F.least("at_a", "at_b") + 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
