@@ -47,12 +47,12 @@ def late_uploads(spark: SparkSession, base: str, days: int = 45) -> DataFrame:
     """Uploads decoded more than `days` days after their period ended."""
     up = uploads(Books(spark, base).sheet_rows)
     end = next_period_start(F.col("year"), F.col("month"))
-    lag_seconds = F.unix_timestamp(F.col("loaded_at").cast("timestamp")) - F.unix_timestamp(end.cast("timestamp"))
+    lag = F.col("loaded_at") - end.cast("timestamp_ntz")
     newest = F.max("loaded_at").over(sheets.by_period())
     return (up.withColumn("_newest", newest)
             .filter(F.col("loaded_at") > end + F.expr(f"INTERVAL {int(days)} DAYS"))
             .select("file_name", "loaded_at", *K,
-                    F.floor(lag_seconds / 86400).cast("int").alias("lag_days"),
+                    F.extract(F.lit("DAY"), lag).cast("int").alias("lag_days"),
                     (F.col("_newest") > F.col("loaded_at")).alias("superseded")))
 
 
@@ -87,7 +87,7 @@ def header_anomalies(spark: SparkSession, base: str) -> DataFrame:
     with_cells = books.bounds.join(books.periods.select(*K, *[f"header_cells_{s}" for s in SECTIONS]),
                                    list(K)).withColumn("header", header_cells)
     std = F.array(*[F.lit(t) for t in STANDARD_HEADER])
-    incomplete = F.exists(std, lambda t: ~F.array_contains(F.col("header"), t))
+    incomplete = F.exists(std, lambda t: ~F.coalesce(F.array_contains(F.col("header"), t), F.lit(False)))
     reordered = F.slice(F.col("header"), 1, len(STANDARD_HEADER)) != std
     kind = (F.when(F.col("header_row").isNull(), F.lit("missing"))
             .when(incomplete, F.lit("incomplete"))

@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     is made and registered, so lineage cuts and job outputs still have a home.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     if not path:
         path = tempfile.mkdtemp(prefix="vatbook-")
         spark.conf.set("spark.checkpoint.dir", path)

@@ -128,7 +128,7 @@ def upload_arrival_windows(spark: SparkSession, base: str, output_dir: str | Non
     keys = _staged(spark, keys_path, schema).dropDuplicates(["file_name", "loaded_at", "row_no"])
     ended = F.add_months(F.make_date("year", "month", F.lit(1)), 1).cast("timestamp_ntz")
     late = F.col("loaded_at") > ended + F.expr(f"INTERVAL {int(late_days)} DAYS")
-    day = F.window(F.col("loaded_at").cast("timestamp"), "1 day")
+    day = F.window("loaded_at", "1 day")
     upload = F.struct("file_name", "loaded_at")
     return (keys.withColumn("w", day).groupBy("w")
             .agg(F.count_distinct(upload).alias("uploads"), F.count("*").alias("rows"),
