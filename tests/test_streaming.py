@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from vatbook.jobs import ledgers, masters
 from vatbook.streaming import arrival
 from vatbook.streaming import masters as master_streams
@@ -44,3 +47,36 @@ def test_close_on_arrival_restart_gives_same_rows(spark, odd_dir):
     first = _rows(arrival.close_on_arrival(spark, odd_dir, out))
     again = _rows(arrival.close_on_arrival(spark, odd_dir, out))
     assert first and first == again
+
+
+@pytest.fixture
+def dealt_tables(spark, odd_dir, tmp_path):
+    """The odd tables with one table's rows dealt over a number of files in random order."""
+    def deal(table: str, files: int) -> str:
+        folder = tmp_path / f"{table}-{files}"
+        folder.mkdir()
+        for name in os.listdir(odd_dir):
+            if name != f"{table}.parquet":
+                os.symlink(os.path.join(odd_dir, name), folder / name)
+        rows = spark.read.parquet(os.path.join(odd_dir, f"{table}.parquet"))
+        rows.repartition(files, F.rand(files)).write.parquet(str(folder / f"{table}.parquet"))
+        return str(folder)
+    return deal
+
+
+@pytest.mark.parametrize("files", [3, 7])
+def test_import_stream_does_not_depend_on_files(spark, odd_dir, dealt_tables, tmp_path, files):
+    tables = dealt_tables("customer_imports", files)
+    streamed = master_streams.import_batch_stream(spark, tables, str(tmp_path / "out"), max_files=1)
+    assert _rows(streamed) == _rows(masters.customer_import(spark, odd_dir, str(tmp_path / "batch")))
+
+
+@pytest.mark.parametrize("stream,table", [(master_streams.import_batch_stream, "customer_imports"),
+                                          (master_streams.master_edit_stream, "record_edits")])
+def test_batch_replayed_after_a_stop_changes_nothing(spark, dealt_tables, tmp_path, stream, table):
+    tables, out = dealt_tables(table, 3), tmp_path / "out"
+    whole = _rows(stream(spark, tables, str(out), max_files=1))
+    last = max((p for p in (out / "_checkpoint" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (last.parent / f".{last.name}.crc").unlink(missing_ok=True)
+    assert _rows(stream(spark, tables, str(out), max_files=1)) == whole

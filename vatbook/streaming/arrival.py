@@ -5,6 +5,7 @@ checkpoint (so a restart neither skips nor repeats input files) and handles
 every micro-batch in foreachBatch: the batch's rows are appended to a staged
 table, the periods the batch touches are recomputed from everything staged,
 and their outputs are appended under a new run id with a stage marker. A
+micro-batch takes all files that have arrived, or max_files of them. A
 newer upload of a period therefore replaces that period's outputs, and a
 replayed batch only writes the same outputs again. Staged rows are
 partitioned by (year, month), so the semi-join with the touched periods
@@ -31,7 +32,7 @@ ARRIVAL_COLUMNS = (*K, "path", "status", "missing_sections", "receivable_count",
                    "unmatched_count", "debit_total", "credit_total")
 
 
-def _run_stream(spark: SparkSession, source: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(spark: SparkSession, source: DataFrame, handler, checkpoint: str) -> None:
     query = (source.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -52,7 +53,8 @@ def _arrival_requests(periods: DataFrame) -> DataFrame:
         F.current_timestamp().cast("timestamp_ntz").alias("requested_at"))
 
 
-def close_on_arrival(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+def close_on_arrival(spark: SparkSession, base: str, output_dir: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
     """Decode workbooks as they arrive and close every month sheet they hold.
 
     The newest file per period (greatest modification_time, then path) wins.
@@ -72,7 +74,7 @@ def close_on_arrival(spark: SparkSession, base: str, output_dir: str | None = No
                 .join(arrived, list(K), "left_semi"))
         close.run_close(spark, rows, master, _arrival_requests(arrived), out)
 
-    _run_stream(spark, stream_table(spark, base, "workbook_files", max_files=1), handle,
+    run_stream(spark, stream_table(spark, base, "workbook_files", max_files), handle,
                 os.path.join(out, "_checkpoint"))
     rows = sheet_rows_of(_staged(spark, decoded_path, staged_schema).drop("epoch"))
     best = (rows.groupBy(*K).agg(F.max(sheets.upload_order()).alias("u"))
@@ -80,7 +82,8 @@ def close_on_arrival(spark: SparkSession, base: str, output_dir: str | None = No
     return close.read_status(spark, out).join(best, list(K), "left").select(*ARRIVAL_COLUMNS)
 
 
-def streaming_receivables(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+def streaming_receivables(spark: SparkSession, base: str, output_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Receivables kept current as decoded sheets stream in, in any arrival order.
 
     A newer upload of a period replaces that period's ledger; rows of
@@ -102,14 +105,14 @@ def streaming_receivables(spark: SparkSession, base: str, output_dir: str | None
         write_output(receivable, out, "receivables", run_id, ("party_name",))
         mark_stage(spark, touched, out, "receivables", run_id)
 
-    _run_stream(spark, stream_table(spark, base, "sheet_rows", max_files=1), handle,
+    run_stream(spark, stream_table(spark, base, "sheet_rows", max_files), handle,
                 os.path.join(out, "_checkpoint"))
     return read_current(spark, out, "receivables", "receivables", close.LEDGER_SCHEMA).select(
         *ledgers.LEDGER_COLUMNS)
 
 
 def upload_arrival_windows(spark: SparkSession, base: str, output_dir: str | None = None,
-                           late_days: int = 45) -> DataFrame:
+                           late_days: int = 45, max_files: int | None = None) -> DataFrame:
     """Uploads, rows and books per calendar day (UTC) of loaded_at, late data included.
 
     Each micro-batch appends its distinct row keys; the daily counts are exact
@@ -122,7 +125,7 @@ def upload_arrival_windows(spark: SparkSession, base: str, output_dir: str | Non
     def handle(batch: DataFrame, epoch: int) -> None:
         batch.select(*key_cols).dropDuplicates().write.mode("append").parquet(keys_path)
 
-    _run_stream(spark, stream_table(spark, base, "sheet_rows", max_files=1), handle,
+    run_stream(spark, stream_table(spark, base, "sheet_rows", max_files), handle,
                 os.path.join(out, "_checkpoint"))
     schema = T.StructType([f for f in SCHEMAS["sheet_rows"].fields if f.name in key_cols])
     keys = _staged(spark, keys_path, schema).dropDuplicates(["file_name", "loaded_at", "row_no"])

@@ -9,39 +9,31 @@ from pyspark.sql import functions as F
 
 from vatbook.operators import masters as M
 from vatbook.operators.ranking import rank_within
-from vatbook.plans.outputs import list_partitions
 from vatbook.session import work_path
-from vatbook.sources.tables import read_table, stream_table
-from vatbook.streaming.arrival import _run_stream, _staged
+from vatbook.sources.tables import SCHEMAS, read_table, stream_table
+from vatbook.streaming.arrival import run_stream
+from vatbook.streaming.snapshots import Snapshots
 
 
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    epochs = list_partitions(spark, path, "epoch")
-    if not epochs:
-        return None
-    last = max(epochs, key=int)
-    return spark.read.parquet(os.path.join(path, f"epoch={last}"))
-
-
-def master_edit_stream(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+def master_edit_stream(spark: SparkSession, base: str, output_dir: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Both masters after every hand edit, applied as edits arrive, late ones included.
 
     Each micro-batch upserts the snapshot: per (kind, code) the edit with the
     greatest (saved_at, edit_id) wins, so an edit arriving late never
-    overwrites a newer one already applied. Each batch writes a new snapshot
-    folder; the checkpoint makes a restart neither re-apply nor skip edits.
+    overwrites a newer one already applied. A batch replayed after a stop
+    starts from the snapshot before it. A micro-batch takes all files that
+    have arrived, or max_files of them.
     """
     out = output_dir or work_path(spark, "master_edit_stream")
-    snapshots = os.path.join(out, "snapshots")
+    snapshots = Snapshots(spark, os.path.join(out, "snapshots"))
     initial = M.masters_union(read_table(spark, base, "customer_master"),
                               read_table(spark, base, "supplier_master")).select(
         "kind", "code", *M.FIELDS, F.lit(None).cast("long").alias("last_edit_id"),
         F.lit(None).cast("timestamp_ntz").alias("last_saved_at"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev = _latest_snapshot(spark, snapshots)
+        prev = snapshots.latest(before=epoch)
         prev = initial if prev is None else prev
         best = (M.edit_values(batch).groupBy("kind", "code")
                 .agg(F.max_by(F.struct(*M.FIELDS, "edit_id", "saved_at"), F.struct("saved_at", "edit_id")).alias("e")))
@@ -50,54 +42,46 @@ def master_edit_stream(spark: SparkSession, base: str, output_dir: str | None =
             F.col("last_edit_id").isNull()
             | (F.struct(F.col("e.saved_at"), F.col("e.edit_id"))
                > F.struct(F.col("last_saved_at"), F.col("last_edit_id"))))
-        snap = merged.select(
+        snapshots.write(merged.select(
             "kind", "code",
             *[F.when(newer, F.col(f"e.{f}")).otherwise(F.col(f)).alias(f) for f in M.FIELDS],
             F.when(newer, F.col("e.edit_id")).otherwise(F.col("last_edit_id")).alias("last_edit_id"),
-            F.when(newer, F.col("e.saved_at")).otherwise(F.col("last_saved_at")).alias("last_saved_at"))
-        snap.write.mode("append").parquet(os.path.join(snapshots, f"epoch={epoch}"))
+            F.when(newer, F.col("e.saved_at")).otherwise(F.col("last_saved_at")).alias("last_saved_at")), epoch)
 
-    _run_stream(spark, stream_table(spark, base, "record_edits", max_files=1), handle,
-                os.path.join(out, "_checkpoint"))
-    final = _latest_snapshot(spark, snapshots)
+    run_stream(spark, stream_table(spark, base, "record_edits", max_files), handle, os.path.join(out, "_checkpoint"))
+    final = snapshots.latest()
     final = initial if final is None else final
     return final.select("kind", "code", *M.FIELDS, "last_edit_id")
 
 
-def import_batch_stream(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+def import_batch_stream(spark: SparkSession, base: str, output_dir: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Customer master kept current as import files are loaded, each batch applied once.
 
-    A micro-batch delivers whole uploaded files, so its batches are complete
-    when it ends. Batches not applied before are applied in (loaded_at,
-    batch_id) order on the latest snapshot; their import counts are written
-    as they apply, and applied batch ids are recorded so a batch seen again
-    is ignored.
+    The rows of a batch may arrive in pieces, in any order and after those of
+    later batches, and one late row can change the place of other records and
+    the counts of other batches. So every micro-batch stages its rows and
+    applies all staged rows to the given master again; rows that arrive twice
+    count once. It writes the master and the import counts as new snapshots.
+    A micro-batch takes all files that have arrived, or max_files of them.
     """
     out = output_dir or work_path(spark, "import_batch_stream")
-    snapshots = os.path.join(out, "snapshots")
-    applied_path = os.path.join(out, "applied")
-    base_master = M.with_kind(read_table(spark, base, "customer_master"), "customer")
+    masters = Snapshots(spark, os.path.join(out, "master"))
+    counts = Snapshots(spark, os.path.join(out, "import_counts"))
+    staged_path = os.path.join(out, "staged")
+    given = M.with_kind(read_table(spark, base, "customer_master"), "customer")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        prev = _latest_snapshot(spark, snapshots)
-        master = (base_master if prev is None else
-                  prev.select("kind", "code", *M.FIELDS, F.col("seq_order").alias("seq")))
-        rows = M.with_kind(batch, "customer")
-        done = _staged(spark, applied_path, "batch_id string, epoch long").select("batch_id")
-        fresh = rows.join(done, "batch_id", "left_anti")
-        cleansed = M.cleanse(fresh)
-        batches = M.batch_times(fresh)
-        counts = M.import_counts(master, cleansed, batches)
-        counts.withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(os.path.join(out, "import_counts"))
-        snap = M.upsert(master, M.applied_rows(cleansed, batches)).select(
-            "kind", "code", *M.FIELDS, "seq_order")
-        snap.write.mode("append").parquet(os.path.join(snapshots, f"epoch={epoch}"))
-        batches.select("batch_id", F.lit(epoch).cast("long").alias("epoch")).write.mode("append").parquet(
-            applied_path)
-
-    _run_stream(spark, stream_table(spark, base, "customer_imports", max_files=1), handle,
-                os.path.join(out, "_checkpoint"))
-    final = _latest_snapshot(spark, snapshots)
+        batch.write.mode("append").parquet(staged_path)
+        rows = M.with_kind(spark.read.schema(SCHEMAS["customer_imports"]).parquet(staged_path), "customer")
+        cleansed, batches = M.cleanse(rows), M.batch_times(rows)
+        counts.write(M.import_counts(given, cleansed, batches), epoch)
+        applied = M.upsert(given, M.applied_rows(cleansed, batches))
+        masters.write(applied.select("code", *M.FIELDS, "seq_order"), epoch)
+
+    run_stream(spark, stream_table(spark, base, "customer_imports", max_files), handle,
+               os.path.join(out, "_checkpoint"))
+    final = masters.latest()
     if final is None:
-        final = rank_within(base_master, "kind", ["seq"], "seq_order")
+        final = rank_within(given, "kind", ["seq"], "seq_order")
     return final.select("code", *M.FIELDS, "seq_order")
