@@ -11,7 +11,8 @@ lists short:
   head's answers and never looked at. Sets left out are then compared with a
   few members of the head's group, and only what is still apart with all.
 - Of the other pairs, those whose positions in the list leave too few common
-  shingles are skipped, as are those whose bitmaps differ too much.
+  shingles are skipped, as are those that an earlier list holds and those whose
+  bitmaps differ too much.
 
 Equal sets count once, however many documents have them.
 """
@@ -36,6 +37,7 @@ SIMILAR = 75
 FREQUENT_WORDS = 1 << 18
 BROADCAST_ROWS = 1 << 20
 PARTNERS = 4
+EARLIER = 6
 GAIN = 0.01
 
 
@@ -196,14 +198,17 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
         turn, gain = turn + 1, more.count() > GAIN * lists.select("set").distinct().count()
         links = links.unionAll(more)
         groups = connected_components(links)
-    grouped = with_groups(groups)
-    apart = side(grouped.where("group != head_group").select("shingle", "set", "n", "at", "group"), "a")
-    others = side(grouped.select("shingle", "set", "n", "at", "group", (F.col("group") != F.col("head_group")).alias("apart")), "b")
-    room = F.least("at_a", "at_b") + 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) - 1
-    rest = apart.join(others, (F.col("shingle_a") == F.col("shingle_b")) & (F.col("group_a") != F.col("group_b"))
-                      & (~F.col("apart_b") | (F.col("a") < F.col("b")))
-                      & (100 * F.least("n_a", "n_b") >= SIMILAR * F.greatest("n_a", "n_b"))
-                      & ((100 + SIMILAR) * room >= SIMILAR * (F.col("n_a") + F.col("n_b"))))
+    # What is still apart meets the other groups of its lists, each pair at its first common shingle: where two sets
+    # have one of the last EARLIER shingles in common, the pair has been listed there.
+    grouped = with_groups(groups).withColumn("apart", F.col("group") != F.col("head_group"))
+    grouped = grouped.join(grouped.where("apart").select("shingle").distinct(), "shingle", "left_semi")
+    before = Window.partitionBy("set").orderBy("at").rowsBetween(-EARLIER, -1)
+    grouped = grouped.select("shingle", "set", "n", "at", "group", "apart", F.collect_list("shingle").over(before).alias("earlier"))
+    least_common = F.ceil(SIMILAR * (F.col("n_a") + F.col("n_b")) / (100 + SIMILAR))
+    rest = side(grouped.where("apart"), "a").join(side(grouped, "b"), (F.col("shingle_a") == F.col("shingle_b"))
+                      & (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b")))
+                      & (F.col("at_a") <= F.col("n_a") - least_common) & (F.col("at_b") <= F.col("n_b") - least_common)
+                      & ~F.arrays_overlap("earlier_a", "earlier_b"))
     more = linked(possible(rest.select("a", "b"), "rest"), "rest")
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
