@@ -63,6 +63,17 @@ def resolve(receivable: DataFrame, aliases: DataFrame) -> DataFrame:
             .drop("_candidates"))
 
 
+def resolve_suppliers(payable: DataFrame, master: DataFrame) -> DataFrame:
+    """Payables rows with the code of the least-seq supplier of exactly that name or short name,
+    matched, and the number of such suppliers."""
+    names = F.explode(F.array_distinct(F.array("name", "short_name")))
+    lookup = (master.select("code", "seq", names.alias("party_name")).filter(F.col("party_name") != "")
+              .groupBy("party_name").agg(F.min_by("code", "seq").alias("supplier_code"), F.count("*").alias("_n")))
+    return (payable.join(lookup, "party_name", "left")
+            .withColumn("matched", F.col("supplier_code").isNotNull())
+            .withColumn("candidates", F.coalesce("_n", F.lit(0))).drop("_n"))
+
+
 def unmatched_customers(resolved: DataFrame) -> DataFrame:
     """Receivable counterparties that resolve to no customer, ranked within the period."""
     w = Window.partitionBy(*K).orderBy(F.desc("gross"), F.asc("party_name"))
