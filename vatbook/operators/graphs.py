@@ -75,6 +75,11 @@ def alias_edges(master: DataFrame) -> DataFrame:
             .filter(F.col("alias").isNotNull() & (F.col("alias") != "")).distinct())
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges, in any order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph: (node, component), its least node.
 
@@ -85,16 +90,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     edges = _cut(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct())
-    while True:
+    before, state = None, _fingerprint(edges)
+    while state != before:
         both = edges.unionAll(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
-        new = _cut(small.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct())
-        if new.exceptAll(edges).isEmpty() and edges.exceptAll(new).isEmpty():
-            break
-        edges = new
+        edges = _cut(small.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct())
+        before, state = state, _fingerprint(edges)
     tops = edges.select(F.col("v").alias("u"), "v").distinct()
     return edges.unionAll(tops).toDF("node", "component")
 
