@@ -195,9 +195,10 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
         tried = (grouped.where("group != head_group").select("shingle", F.col("set").alias("b")).join(members, "shingle")
                  .select("a", "b").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PARTNERS))
         more = linked(possible(tried.select("a", "b"), f"members{turn}"), f"members{turn}")
-        turn, gain = turn + 1, more.count() > GAIN * lists.select("set").distinct().count()
-        links = links.unionAll(more)
-        groups = connected_components(links)
+        found = more.count()
+        turn, gain = turn + 1, found > GAIN * bitmaps.count()
+        if found:
+            groups = connected_components(groups.toDF("a", "b").unionAll(more))
     # What is still apart meets the other groups of its lists, each pair at its first common shingle: where two sets
     # have one of the last EARLIER shingles in common, the pair has been listed there.
     grouped = with_groups(groups).withColumn("apart", F.col("group") != F.col("head_group"))
@@ -211,7 +212,7 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
                       & ~F.arrays_overlap("earlier_a", "earlier_b"))
     more = linked(possible(rest.select("a", "b"), "rest"), "rest")
     if not more.isEmpty():
-        groups = connected_components(links.unionAll(more))
+        groups = connected_components(groups.toDF("a", "b").unionAll(more))
 
     labelled = sets.drop("_prefix", "_bits").join(groups.toDF("_set", "_group"), "_set", "left")
     return labelled.withColumn("_group", F.coalesce("_group", "_set")).drop("_set")
