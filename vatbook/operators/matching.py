@@ -55,9 +55,11 @@ def customer_aliases(master: DataFrame) -> DataFrame:
 
 def resolve(receivable: DataFrame, aliases: DataFrame) -> DataFrame:
     """Receivables rows with customer_code, matched, candidates and via (exact alias match)."""
-    lookup = aliases.select(F.col("alias").alias("party_name"), F.col("code").alias("customer_code"),
+    lookup = aliases.select(F.col("alias").alias("_name"), F.col("code").alias("customer_code"),
                             F.col("candidates").alias("_candidates"), F.col("via"))
-    return (receivable.join(lookup, "party_name", "left")
+    # Rows without a name match nothing; a key for each period spreads them over all tasks.
+    name = F.coalesce("party_name", F.concat_ws("\0", F.lit(""), *K))
+    return (receivable.withColumn("_name", name).join(lookup, "_name", "left").drop("_name")
             .withColumn("matched", F.col("customer_code").isNotNull())
             .withColumn("candidates", F.coalesce(F.col("_candidates"), F.lit(0)).cast("long"))
             .drop("_candidates"))
