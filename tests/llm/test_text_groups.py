@@ -60,3 +60,12 @@ def test_repeated_passage_is_cut_once(spark, tmp_path, word):
     assert [i for i in range(4) if middle in found[i].text] == [0]
     assert all(found[i].text.startswith(own[i]) and found[i].text.endswith(own[i][::-1]) for i in range(4))
     assert found[4].text == own[4] and found[5].text is None and found[6].text == "" and not found[4].removed
+
+
+def test_phrases_of_several_documents_stay(spark, tmp_path, word):
+    draw, phrases = random.Random(6), [f"{word()} {word()}" for _ in range(12)]
+    rows = [(i, " ".join(draw.choice(phrases) for _ in range(200))) for i in range(60)]
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = remove_repeats(spark.read.parquet(path)).collect()
+    assert {r.doc_id: r.text for r in found} == dict(rows) and not any(r.removed for r in found)

@@ -2,8 +2,8 @@
 
 A gear rolling hash over the last 16 bytes decides where a text is cut, so an
 insertion moves only the cuts beside it, and a passage is cut alike wherever
-it stands. A chunk that also stands in an earlier document is repeated; a run
-of such chunks of at least MIN_WORDS words is removed.
+it stands. The MIN_WORDS words from each cut are looked up together, and are
+removed where an earlier document holds all of them in a row.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatbook.llm.words import LOWER, NOT_SPACE, Chunk, find_words, hash_spans, text_chunks
+from vatbook.llm.words import LOWER, NOT_SPACE, Chunk, find_words, hash_spans, mix, text_chunks
 
 CHUNK_SIZE = 40
 MIN_WORDS = 15
@@ -24,12 +24,11 @@ _GEAR = np.random.default_rng(41).integers(0, 1 << 32, 256, dtype=np.uint32)
 _WINDOW = 16
 
 
-def cut_chunks(chunk: Chunk) -> tuple[np.ndarray, ...]:
-    """Text, start byte in it, end byte, number of words and digest of every content-defined chunk.
+def cut_passages(chunk: Chunk, n_words: int) -> tuple[np.ndarray, ...]:
+    """Text, start byte in it, end byte and digest of the n_words words from every content-defined cut.
 
-    Cuts lie at the first word after a hash below the limit, so chunks are
-    whole words of about CHUNK_SIZE bytes. Digests ignore white space and the
-    case of ASCII letters.
+    Cuts lie at the first word after a hash below the limit, about CHUNK_SIZE
+    bytes apart. Digests ignore white space and the case of ASCII letters.
     """
     data = LOWER[chunk.data]
     rolled = _GEAR[data]
@@ -41,23 +40,14 @@ def cut_chunks(chunk: Chunk) -> tuple[np.ndarray, ...]:
     hits = hits[hits - chunk.offsets[text] >= _WINDOW]
     first = np.union1d(np.searchsorted(words.starts, hits, "right"), words.first[:-1][np.diff(words.first) > 0])
     first = first[first < len(words.starts)]
-    last = np.append(first[1:], len(words.starts))
     text = np.searchsorted(words.first, first, "right") - 1
-    sums = np.zeros(len(words.starts) + 1, np.uint64)
-    place = np.arange(len(words.starts)) - np.repeat(first, last - first)
-    np.cumsum(hash_spans(data, words.starts, words.ends) * (2 * place + 1).astype(np.uint64), out=sums[1:])
+    fits = first + n_words <= words.first[text + 1]
+    first, text = first[fits], text[fits]
+    hashes, digest = hash_spans(data, words.starts, words.ends), np.zeros(len(first), np.uint64)
+    for i in range(n_words):
+        digest = mix(digest + hashes[first + i])
     begin = chunk.offsets[text]
-    return text, words.starts[first] - begin, words.ends[last - 1] - begin, last - first, sums[last] - sums[first]
-
-
-def _find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.column("_row").to_numpy()
-        for chunk in text_chunks(batch.column("_text")):
-            text, start, end, words, digest = cut_chunks(chunk)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[chunk.first_row + text]), pa.array(digest.view(np.int64)),
-                 *(pa.array(x.astype(np.int32)) for x in (start, end, words))], ["_row", "digest", "start", "end", "words"])
+    return text, words.starts[first] - begin, words.ends[first + n_words - 1] - begin, digest
 
 
 def remove_repeats(documents: DataFrame, *, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,12 +59,21 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", min_words: int =
     `documents` must be read from files, since rows are numbered anew for each use.
     """
     documents = documents.drop("removed").withColumn("_row", F.monotonically_increasing_id())
-    chunks = documents.select("_row", F.col(text).alias("_text")).mapInArrow(
-        _find_chunks, "_row long, digest long, start int, end int, words int")
-    first = (chunks.groupBy("digest").agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column("_row").to_numpy()
+            for chunk in text_chunks(batch.column("_text")):
+                of, start, end, digest = cut_passages(chunk, min_words)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows[chunk.first_row + of]), pa.array(digest.view(np.int64)),
+                     *(pa.array(x.astype(np.int32)) for x in (start, end))], ["_row", "digest", "start", "end"])
+
+    passages = documents.select("_row", F.col(text).alias("_text")).mapInArrow(find, "_row long, digest long, start int, end int")
+    first = (passages.groupBy("digest").agg(F.min("_row").alias("first"), F.max("_row").alias("last"))
              .where("first < last").select("digest", "first"))
-    spans = (chunks.join(first, "digest").where("_row > first").groupBy("_row")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "words"))).alias("_spans")))
+    spans = (passages.join(first, "digest").where("_row > first").groupBy("_row")
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans")))
     place = documents.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,13 +84,12 @@ def remove_repeats(documents: DataFrame, *, text: str = "text", min_words: int =
                 data = texts[i].encode() if spans else b""
                 for span in spans or ():
                     if runs and not data[runs[-1][1]:span["start"]].strip():
-                        runs[-1][1:] = [span["end"], runs[-1][2] + span["words"]]
+                        runs[-1][1] = span["end"]
                     else:
-                        runs.append([span["start"], span["end"], span["words"]])
-                runs = [run for run in runs if run[2] >= min_words]
-                removed.append([{"start": start, "end": end} for start, end, _ in runs])
+                        runs.append([span["start"], span["end"]])
+                removed.append([{"start": start, "end": end} for start, end in runs])
                 if runs:
-                    bounds = [0, *(x for start, end, _ in runs for x in (start, end)), len(data)]
+                    bounds = [0, *(x for run in runs for x in run), len(data)]
                     texts[i] = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2])).decode()
             kept = batch.set_column(place, text, pa.array(texts, pa.string())).drop_columns(["_row", "_spans"])
             spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
