@@ -69,3 +69,18 @@ def test_phrases_of_several_documents_stay(spark, tmp_path, word):
     spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
     found = remove_repeats(spark.read.parquet(path)).collect()
     assert {r.doc_id: r.text for r in found} == dict(rows) and not any(r.removed for r in found)
+
+
+def test_repeated_passages_go_from_first_to_last_word(spark, tmp_path, word):
+    draw = random.Random(9)
+    own = lambda: " ".join(word() for _ in range(draw.randint(20, 60)))
+    passages = [" ".join(word() for _ in range(draw.randint(50, 60))) for _ in range(300)]
+    ends = [(own(), own()) for _ in passages]
+    rows = [(i, f"{own()} {p} {own()}") for i, p in enumerate(passages)]
+    rows += [(300 + i, f"{a} {p.title() if i % 2 else p}\n{b}") for i, (p, (a, b)) in enumerate(zip(passages, ends))]
+    # Others hold only a part of a passage, before the document that holds all of it.
+    rows = [(600 + i, f"{own()} {' '.join(p.split()[8:30])} {own()}") for i, p in enumerate(passages[:50])] + rows
+    path = str(tmp_path / "documents")
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
+    found = {r.doc_id: r.text for r in remove_repeats(spark.read.parquet(path)).collect()}
+    assert [found[300 + i].split() for i in range(300)] == [f"{a} {b}".split() for a, b in ends]

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a close job expects; AQE re-plans joins and coalesces partitions at runtime.
 RECOMMENDED_CONF = {
@@ -57,6 +58,16 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/vatbook/{job}/{uuid.uuid4().hex}"
 
 
+def number_rows(table: DataFrame, path: str) -> DataFrame:
+    """The table with a number for each row, _row, written to a new folder and read back.
+
+    Numbers follow from how files are split, which changes with the cores
+    present. Written once, they are the same in every later job.
+    """
+    table.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
+    return table.sparkSession.read.parquet(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Location of a named Parquet table under a tables folder."""
     return os.path.join(base, f"{name}.parquet")
