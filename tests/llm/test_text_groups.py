@@ -84,3 +84,17 @@ def test_repeated_passages_go_from_first_to_last_word(spark, tmp_path, word):
     spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(path)
     found = {r.doc_id: r.text for r in remove_repeats(spark.read.parquet(path)).collect()}
     assert [found[300 + i].split() for i in range(300)] == [f"{a} {b}".split() for a, b in ends]
+
+
+def test_other_file_splits_keep_the_same_documents(spark, tmp_path, word):
+    texts = [" ".join(word() for _ in range(30)) for _ in range(40)]
+    path = str(tmp_path / "documents")
+    rows = [(i, texts[i % 40]) for i in range(80)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(16).write.parquet(path)
+    kept = drop_near_duplicates(spark.read.parquet(path))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -30,7 +30,7 @@ from pyspark.sql import Window
 from vatbook.llm.word_tables import FrequentWords, count_words, frequent_words, lower_words
 from vatbook.llm.words import Chunk, mix, text_chunks
 from vatbook.operators.graphs import connected_components
-from vatbook.session import work_path
+from vatbook.session import number_rows, work_path
 
 WIDTH = 5
 SIMILAR = 75
@@ -224,10 +224,10 @@ def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str
     component_id is the smallest key that links reach, the document's own
     included. Texts without words, null ones too, have no shingles and link to
     nothing. Repeated rows are kept and link to each other; a null key never
-    names a group that has another one. `documents` must be read from files,
-    since rows are numbered anew for each use.
+    names a group that has another one.
     """
-    documents = documents.drop("n_shingles", "component_id").withColumn("_row", F.monotonically_increasing_id())
+    path = work_path(documents.sparkSession, "near_duplicate_rows")
+    documents = number_rows(documents.drop("n_shingles", "component_id"), f"{path}/documents")
     labelled = _group_rows(documents, text)
     least = labelled.where("_group is not null").groupBy("_group").agg(F.min(key).alias("component_id"))
     return labelled.join(least, "_group", "left").select(
@@ -237,10 +237,10 @@ def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str
 
 def drop_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One document of each near-duplicate group, that with the smallest key, and all texts without words."""
-    documents = documents.withColumn("_row", F.monotonically_increasing_id())
     path = work_path(documents.sparkSession, "near_duplicate_rows")
-    _group_rows(documents.select("_row", key, text), text).write.parquet(path)
-    rows = documents.sparkSession.read.parquet(path)
+    documents = number_rows(documents, f"{path}/documents")
+    _group_rows(documents.select("_row", key, text), text).write.parquet(f"{path}/groups")
+    rows = documents.sparkSession.read.parquet(f"{path}/groups")
     first = rows.where("_group is not null").groupBy("_group").agg(
         F.min(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), "_row")).alias("first"))
     kept = first.select("first._row").unionAll(rows.where("_group is null").select("_row"))
