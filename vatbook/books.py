@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vatbook.config import K
 from vatbook.operators import invoices, ledgers, matching, sheets, vouchers
 from vatbook.session import shared_dir
 from vatbook.sources.tables import read_table
@@ -21,8 +22,8 @@ class Books:
 
     def __init__(self, spark: SparkSession, base: str, sheet_rows: DataFrame | None = None,
                  customer_master: DataFrame | None = None, materialize: bool = False):
-        """materialize=True writes the sheet layout once to the shared folder (a reliable
-        checkpoint), for jobs whose outputs read it through several branches that would
+        """materialize=True writes the sheets' data rows once to the shared folder (a reliable
+        checkpoint), for jobs whose outputs read them through several branches that would
         otherwise each scan and shuffle the sheet rows again."""
         self.spark = spark
         self.base = base
@@ -49,14 +50,22 @@ class Books:
 
     @cached_property
     def layout(self) -> DataFrame:
-        layout = sheets.sheet_layout(self.effective)
+        return sheets.sheet_layout(self.effective)
+
+    @cached_property
+    def data(self) -> DataFrame:
+        """Typed data rows of all sheets, with each sheet's bounds on its last row."""
+        data = invoices.sheet_data(self.layout)
         if self._materialize:
             shared_dir(self.spark)
-            layout = layout.checkpoint(eager=True)
-        return layout
+            data = data.checkpoint(eager=True)
+        return data
 
     @cached_property
     def periods(self) -> DataFrame:
+        """One row per sheet with its bounds; without materialize also with the headers' cells."""
+        if self._materialize:
+            return self.data.filter("_period_row").select(*K, "period.*")
         return sheets.period_rows(self.layout)
 
     @cached_property
@@ -73,6 +82,8 @@ class Books:
 
     @cached_property
     def details(self) -> DataFrame:
+        if self._materialize:
+            return self.data.filter(invoices.is_kept()).drop("reason", "period")
         return invoices.invoice_details(self.layout)
 
     @cached_property
@@ -97,15 +108,13 @@ class Books:
 
     @cached_property
     def ledgers_with_periods(self) -> DataFrame:
-        """Both ledgers and one sentinel row per closable period, from one pass over the layout."""
-        return ledgers.ledgers_with_periods(self.layout)
+        """Both ledgers and one sentinel row per closable period, from one pass over the sheets."""
+        return ledgers.ledgers_with_periods(self.data)
 
     @cached_property
     def posting(self) -> DataFrame:
         """Posting voucher lines from one pass over the layout (ledger and period sentinels)."""
-        rows = matching.resolve(
-            self.ledgers_with_periods.filter(F.col("_sentinel") | (F.col("side") == "receivable")).drop("side"),
-            self.aliases)
+        rows = matching.resolve(ledgers.receivables_with_periods(self.ledgers_with_periods), self.aliases)
         return vouchers.number_lines(rows.select(
             *vouchers.K, "_sentinel", "party_name", "customer_code", "gross", "net", "tax", "invoice_count"))
 

@@ -11,21 +11,13 @@ from pyspark.sql import functions as F
 from vatbook.books import Books
 from vatbook.config import CUSTOMER_HEADERS, SUPPLIER_HEADERS
 from vatbook.operators import masters as M
+from vatbook.operators import matching
 from vatbook.session import work_path
-
-REQUIRED_IMPORT_COLUMNS = ("code", "name")
-
-
-def check_import_columns(df: DataFrame) -> DataFrame:
-    """Reject an uploaded master file that lacks the code or name column."""
-    missing = [c for c in REQUIRED_IMPORT_COLUMNS if c not in df.columns]
-    if missing:
-        raise ValueError(f"master file lacks required columns: {', '.join(missing)}")
-    return df
+from vatbook.sources.master_files import DECODED_SCHEMA, decode_master_files
 
 
 def _imports(b: Books, kind: str) -> DataFrame:
-    return M.with_kind(check_import_columns(b.table(f"{kind}_imports")), kind)
+    return M.with_kind(b.table(f"{kind}_imports"), kind)
 
 
 def _master(b: Books, kind: str) -> DataFrame:
@@ -98,20 +90,48 @@ def import_changes(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def _write_masters(records: DataFrame, output_dir: str) -> None:
+    """Write each kind's records as a new master snapshot."""
+    for kind, headers in (("customer", CUSTOMER_HEADERS), ("supplier", SUPPLIER_HEADERS)):
+        (records.filter(F.col("kind") == kind).select(*headers, F.col("seq_order").alias("seq"))
+         .write.mode("errorifexists").parquet(os.path.join(output_dir, f"{kind}_master")))
+
+
 def record_save(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Per hand edit: added or updated. Writes new customer and supplier master snapshots."""
     b = Books(spark, base)
     edits = b.table("record_edits")
     masters = _masters(b)
     out = output_dir or work_path(spark, "record_save")
-    final = M.apply_edits(masters, edits)
-    for kind, headers in (("customer", CUSTOMER_HEADERS), ("supplier", SUPPLIER_HEADERS)):
-        cols = list(headers)
-        (final.filter(F.col("kind") == kind).select(*cols, F.col("seq_order").alias("seq"))
-         .write.mode("errorifexists").parquet(os.path.join(out, f"{kind}_master")))
+    _write_masters(M.apply_edits(masters, edits), out)
     return M.record_saves(masters, edits).select("edit_id", "kind", "code", "action")
 
 
+def import_master_files(files: DataFrame, customers: DataFrame, suppliers: DataFrame, output_dir: str) -> DataFrame:
+    """Import uploaded master files into both masters; one row per file says what became of it.
+
+    `files` holds kind ('customer' or 'supplier'), batch_id, loaded_at,
+    file_name and content. Files that cannot be read or lack the code or name
+    column change nothing. The others apply in load order, as table imports do.
+    Writes the decoded rows, the new master of each kind and the import counts
+    under output_dir.
+    """
+    spark = files.sparkSession
+    decoded_path = os.path.join(output_dir, "decoded")
+    decode_master_files(files).write.mode("errorifexists").parquet(decoded_path)
+    decoded = spark.read.schema(DECODED_SCHEMA).parquet(decoded_path)
+    rows = decoded.filter(F.col("status").isNull())
+    masters = M.masters_union(customers, suppliers)
+    cleansed, batches = M.cleanse(rows), M.batch_times(rows)
+    _write_masters(M.upsert(masters, M.applied_rows(cleansed, batches)), output_dir)
+    counts_path = os.path.join(output_dir, "import_counts")
+    M.import_counts(masters, cleansed, batches).write.mode("errorifexists").parquet(counts_path)
+    counts = spark.read.parquet(counts_path).select("kind", "batch_id", "imported", "updated")
+    return (decoded.filter(F.col("status").isNotNull()).join(counts, ["kind", "batch_id"], "left")
+            .select("kind", "batch_id", "status", "missing",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("imported", "updated")]))
+
+
 def master_listing(spark: SparkSession, base: str) -> DataFrame:
     """All customer and supplier records by code ascending, with their position."""
     ranked = M.positions(_masters(Books(spark, base)))
@@ -162,6 +182,13 @@ def customer_versions(b: Books) -> DataFrame:
     return M.history(master.drop("kind"), changes, edits)
 
 
+def customer_alias_intervals(b: Books) -> DataFrame:
+    """When each alias text belonged to which customer, over the whole history of the customer master."""
+    imports, edits = _imports(b, "customer"), b.table("record_edits").filter(F.col("kind") == "customer")
+    applied = M.applied_rows(M.cleanse(imports), M.batch_times(imports))
+    return matching.alias_intervals(customer_versions(b), M.creation_order(b.table("customer_master"), applied, edits))
+
+
 def customer_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of each customer record, from the master, import batches and hand edits."""
     return customer_versions(Books(spark, base))

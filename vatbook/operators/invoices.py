@@ -17,6 +17,7 @@ from vatbook.config import (AMOUNT_FIELDS, HIGHLIGHT_CELL_INDEX, HIGHLIGHT_COLOU
 from vatbook.functions.amounts import (MONEY_SUM, NUMBER_PATTERN, money_sum,
                                        parse_trimmed, zero_money)
 from vatbook.functions.text import has_summary_keyword, strip_ascii
+from vatbook.operators.sheets import BOUND_COLUMNS
 
 INVOICE_COLUMNS = (*K, "section", "row_no", "party_name", "invoice_date", "invoice_count",
                    "invoice_no", "gross", "net", "tax", "remark", "fill_rgb")
@@ -57,6 +58,7 @@ def data_rows(layout: DataFrame, with_period_rows: bool = False) -> DataFrame:
     header = F.col("header_cells")
     raw = [_cell_of(header, title).alias(f"{field}_text") for title, field in INVOICE_HEADERS]
     df = rows.select(*K, "section", "row_no", "period_ok", "cells", "_period_row",
+                     F.when(F.col("_period_row"), F.struct(*BOUND_COLUMNS)).alias("period"),
                      fill_of_colour_cell().alias("fill_rgb"), *raw)
     df = df.select("*", *[strip_ascii(F.col(f"{f}_text")).alias(f"{f}_num") for f in AMOUNT_FIELDS])
     valid = [F.col(f"{f}_num").isNull() | F.col(f"{f}_num").rlike(NUMBER_PATTERN) for f in AMOUNT_FIELDS]
@@ -84,6 +86,17 @@ def typed(rows: DataFrame, *extra: str) -> DataFrame:
         "fill_rgb", "period_ok", "_period_row", *extra)
 
 
+def sheet_data(layout: DataFrame) -> DataFrame:
+    """Typed fields and drop reason of every data row, and of each sheet's last row, which also carries
+    the sheet's bounds as `period`: all that a close needs of the sheets, in one narrow table."""
+    return typed(data_rows(layout, with_period_rows=True), "reason", "period")
+
+
+def is_kept() -> Column:
+    """Whether a row of sheet_data is an invoice row."""
+    return F.col("reason").isNull() & F.col("section").isNotNull()
+
+
 def invoice_details(layout: DataFrame) -> DataFrame:
     """Kept invoice rows with typed amounts, one per kept data row (period_ok kept for filters)."""
     return typed(data_rows(layout).filter(F.col("reason").isNull()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vatbook.config import K, SALES_SECTIONS
 from vatbook.functions.amounts import MONEY_SUM, money_sum, money_text, zero_money
+from vatbook.operators.invoices import is_kept
 
 LEDGER_COLUMNS = (*K, "party_name", "gross", "net", "tax", "invoice_count")
 
@@ -29,19 +30,15 @@ def ledger(details: DataFrame, sections) -> DataFrame:
                  F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("long").alias("invoice_count")))
 
 
-def ledgers_with_periods(layout: DataFrame) -> DataFrame:
+def ledgers_with_periods(data: DataFrame) -> DataFrame:
     """Both ledgers (side 'receivable' or 'payable') plus one sentinel row (_sentinel true,
-    null side and name) per closable period, from one pass over the layout.
+    null side and name) per closable period, from one pass over the sheets' data rows.
 
-    The invoice-row pass also keeps each sheet's last row, which carries the
-    period's columns, so consumers that need every closable period and its
-    ledgers read the sheet rows once.
+    These include each sheet's last row, which stands for its period, so
+    consumers that need every closable period and its ledgers read the sheet
+    rows once.
     """
-    from vatbook.operators.invoices import data_rows, typed
-
-    rows = (data_rows(layout, with_period_rows=True).filter(F.col("period_ok"))
-            .withColumn("_kept", F.col("reason").isNull() & F.col("section").isNotNull()))
-    parsed = typed(rows, "_kept")
+    parsed = data.filter(F.col("period_ok")).withColumn("_kept", is_kept())
     side = F.when(F.col("section") == "input", F.lit("payable")).otherwise(F.lit("receivable"))
     items = F.array(
         F.when(F.col("_kept"), F.struct(F.lit(False).alias("_sentinel"), side.alias("side"), F.col("party_name"),
@@ -57,9 +54,8 @@ def ledgers_with_periods(layout: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("long").alias("invoice_count")))
 
 
-def receivables_with_periods(layout: DataFrame) -> DataFrame:
-    """Receivables plus one sentinel row per closable period, from one pass over the layout."""
-    both = ledgers_with_periods(layout)
+def receivables_with_periods(both: DataFrame) -> DataFrame:
+    """Of ledgers_with_periods, the receivables and the sentinel rows."""
     return both.filter(F.col("_sentinel") | (F.col("side") == "receivable")).drop("side")
 
 

@@ -165,8 +165,8 @@ def history(master: DataFrame, changes: DataFrame, edits: DataFrame) -> DataFram
 
     Events: the stored record (valid from the beginning), each import batch's
     result for the code at the batch time, and each edit at its saved_at. At
-    equal times batches come before edits, then by batch_id or edit_id. An
-    event that changes no field starts no version.
+    equal times batches come before edits, then by batch_id or edit_id; the
+    last of them counts. An event that changes no field starts no version.
     """
     base = master.select("code", *FIELDS, F.lit(None).cast("timestamp_ntz").alias("t"),
                          F.lit(0).alias("o"), F.lit("").alias("b"), F.lit(0).cast("long").alias("e"),
@@ -180,15 +180,25 @@ def history(master: DataFrame, changes: DataFrame, edits: DataFrame) -> DataFram
     events = base.unionByName(imports).unionByName(saved)
     order = Window.partitionBy("code").orderBy(F.col("t").asc_nulls_first(), "o", "b", "e")
     values = F.struct(*FIELDS)
-    prev = F.lag(values).over(order)
-    versions = events.withColumn("_prev", prev).filter(
+    settled = events.withColumn("_next", F.lead("t").over(order)).filter(~F.col("_next").eqNullSafe(F.col("t")) | F.col("_next").isNull())
+    versions = settled.withColumn("_prev", F.lag(values).over(order)).filter(
         F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(values))
-    vorder = Window.partitionBy("code").orderBy(F.col("t").asc_nulls_first(), "o", "b", "e")
-    return (versions.withColumn("valid_to", F.lead("t").over(vorder))
+    return (versions.withColumn("valid_to", F.lead("t").over(order))
             .select("code", *FIELDS, F.col("t").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "source"))
 
 
+def creation_order(master: DataFrame, applied: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each code with its place among all customers: the given ones by seq, then those that
+    import rows or edits created, in order of creation."""
+    at = lambda t, order, batch, row: F.struct(t.alias("t"), F.lit(order).alias("o"), batch.alias("b"), row.alias("e"))
+    created = (applied.select("code", at(F.col("batch_at"), 1, F.col("batch_id"), F.col("src_row")).alias("c"))
+               .unionByName(edits.select("code", at(F.col("saved_at"), 2, F.lit(""), F.col("edit_id")).alias("c")))
+               .groupBy("code").agg(F.min("c").alias("c")))
+    return master.select("code", "seq").join(created, "code", "full_outer").select(
+        "code", F.struct(F.col("seq").isNull().alias("new"), "seq", F.when(F.col("seq").isNull(), F.col("c")).alias("c")).alias("place"))
+
+
 def as_of(versions: DataFrame, at: Column) -> DataFrame:
     """The version of each code in force at a time; codes created later are absent."""
     return versions.filter((F.col("valid_from").isNull() | (F.col("valid_from") <= at))

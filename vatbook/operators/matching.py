@@ -65,6 +65,47 @@ def resolve(receivable: DataFrame, aliases: DataFrame) -> DataFrame:
             .drop("_candidates"))
 
 
+def alias_intervals(versions: DataFrame, places: DataFrame) -> DataFrame:
+    """When each alias text belonged to which customer: alias, code, place, valid_from, valid_to.
+
+    `versions` are the customer versions with their validity; `places` orders
+    the customers, of whom the first one with an alias gets it. An interval
+    ends when the customer drops the alias, not at every new version. Left out
+    are intervals that never count, because a customer placed before holds the
+    alias from no later on and to this day. So an alias that very many branches
+    share keeps few rows.
+    """
+    aliases = F.explode(F.array_distinct(F.array(*ALIAS_ROLES)))
+    offers = versions.select("code", "valid_from", "valid_to", aliases.alias("alias")).filter(F.col("alias") != "")
+    order = Window.partitionBy("alias", "code").orderBy(F.col("valid_from").asc_nulls_first())
+    starts = F.when(F.lag("valid_to").over(order).eqNullSafe(F.col("valid_from")) & F.col("valid_from").isNotNull(), 0).otherwise(1)
+    held = (offers.withColumn("_starts", starts).withColumn("_n", F.sum("_starts").over(order))
+            .groupBy("alias", "code", "_n")
+            .agg(F.min_by("valid_from", F.struct(F.col("valid_from").isNotNull(), "valid_from")).alias("valid_from"),
+                 F.max_by("valid_to", F.struct(F.col("valid_to").isNull(), "valid_to")).alias("valid_to"))
+            .drop("_n").join(places, "code"))
+    since = F.struct(F.col("valid_from").isNotNull().alias("later"), "valid_from", "place")
+    holder = (held.filter(F.col("valid_to").isNull()).groupBy("alias").agg(F.min(since).alias("_h")))
+    never = (F.col("_h.place") < F.col("place")) & (~F.col("_h.later") | (F.col("_h.valid_from") <= F.col("valid_from")))
+    return (held.join(holder, "alias", "left").filter(~F.coalesce(never, F.lit(False)))
+            .select("alias", "code", "place", "valid_from", "valid_to"))
+
+
+def resolve_as_of(lines: DataFrame, intervals: DataFrame, at: str) -> DataFrame:
+    """The lines with customer_code: who held the party name as an alias at the time in column `at`.
+
+    A null time means now. The lines must be distinct; they are resolved in one
+    join, however many different times they name.
+    """
+    i = intervals.select(F.col("alias").alias("_alias"), F.col("code").alias("_code"), F.col("place").alias("_place"),
+                         F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+    then = F.col(at)
+    holds = (F.when(then.isNull(), F.col("_to").isNull())
+             .otherwise((F.col("_from").isNull() | (F.col("_from") <= then)) & (F.col("_to").isNull() | (F.col("_to") > then))))
+    return (lines.join(i, (F.col("party_name") == F.col("_alias")) & holds, "left")
+            .groupBy(*lines.columns).agg(F.min_by("_code", "_place").alias("customer_code")))
+
+
 def resolve_suppliers(payable: DataFrame, master: DataFrame) -> DataFrame:
     """Payables rows with the code of the least-seq supplier of exactly that name or short name,
     matched, and the number of such suppliers."""

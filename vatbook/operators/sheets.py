@@ -24,11 +24,9 @@ def by_period() -> Window:
     return Window.partitionBy(*K)
 
 # Per-period columns the layout adds to every row.
-PERIOD_COLUMNS = (
-    [f"start_{s}" for s in SECTIONS] + [f"end_{s}" for s in SECTIONS]
-    + [f"header_{s}" for s in SECTIONS] + [f"header_cells_{s}" for s in SECTIONS]
-    + ["max_row", "period_ok"]
-)
+BOUND_COLUMNS = ([f"start_{s}" for s in SECTIONS] + [f"end_{s}" for s in SECTIONS]
+                 + [f"header_{s}" for s in SECTIONS] + ["max_row", "period_ok"])
+PERIOD_COLUMNS = BOUND_COLUMNS + [f"header_cells_{s}" for s in SECTIONS]
 
 
 def upload_order() -> Column:

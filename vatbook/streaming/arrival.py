@@ -4,7 +4,7 @@ Each stream reads its source table's files with an explicit schema, keeps a
 checkpoint (so a restart neither skips nor repeats input files) and handles
 every micro-batch in foreachBatch: the batch's rows are appended to a staged
 table, the periods the batch touches are recomputed from everything staged,
-and their outputs are appended under a new run id with a stage marker. A
+and their outputs are appended under a new run id and marked as finished. A
 micro-batch takes all files that have arrived, or max_files of them. A
 newer upload of a period therefore replaces that period's outputs, and a
 replayed batch only writes the same outputs again. Staged rows are
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from vatbook.config import K
 from vatbook.operators import invoices, ledgers, sheets
 from vatbook.plans import close
-from vatbook.plans.outputs import mark_stage, new_run_id, path_exists, read_current, write_output
+from vatbook.plans.outputs import mark_finished, new_run_id, path_exists, read_current, write_output
 from vatbook.session import work_path
 from vatbook.sources.tables import SCHEMAS, read_table, stream_table
 from vatbook.sources.workbooks import DECODED_SCHEMA, decode_workbooks, sheet_rows_of
@@ -103,11 +103,11 @@ def streaming_receivables(spark: SparkSession, base: str, output_dir: str | None
         receivable = ledgers.receivables(invoices.invoice_details(layout))
         run_id = new_run_id()
         write_output(receivable, out, "receivables", run_id, ("party_name",))
-        mark_stage(spark, touched, out, "receivables", run_id)
+        mark_finished(spark, touched, out, "receivables", run_id)
 
     run_stream(spark, stream_table(spark, base, "sheet_rows", max_files), handle,
                 os.path.join(out, "_checkpoint"))
-    return read_current(spark, out, "receivables", "receivables", close.LEDGER_SCHEMA).select(
+    return read_current(spark, out, "receivables", close.LEDGER_SCHEMA).select(
         *ledgers.LEDGER_COLUMNS)
 
 
