@@ -10,16 +10,13 @@ from vatbook.functions.text import strip_ascii
 
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(28, 2)
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
-
-def amount_is_valid(cell: Column) -> Column:
-    """Null or a plain decimal number after trimming ASCII white space."""
-    return cell.isNull() | strip_ascii(cell).rlike(NUMBER_PATTERN)
+# A plain decimal number that fits MONEY: up to 16 digits before the point, also after rounding to cents.
+NUMBER_PATTERN = r"^-?0*(?!9{16}\.99[5-9])[0-9]{1,16}(\.[0-9]+)?$"
 
 
 def parse_amount(cell: Column) -> Column:
-    """A cell's number rounded half-up to cents; null for null or non-numeric text."""
+    """A cell's number rounded half-up to cents; null for null, non-numeric text and numbers too large for MONEY."""
     text = strip_ascii(cell)
     wide = text.try_cast(T.DecimalType(38, 16))
     return F.when(text.rlike(NUMBER_PATTERN), F.round(wide, 2).try_cast(MONEY))

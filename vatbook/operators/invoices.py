@@ -110,7 +110,7 @@ def dropped_rows(layout: DataFrame) -> DataFrame:
 
 
 def rejected_amounts(layout: DataFrame) -> DataFrame:
-    """One row per kept-looking row and amount field whose text is not a number."""
+    """One row per kept-looking row and amount field whose text is not a number, or one too large for its type."""
     rows = data_rows(layout).filter(F.col("reason") == "bad_amount")
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"{f}_text").alias("value"),
                                 F.col(f"{f}_num").alias("num"))

@@ -38,7 +38,11 @@ def cleanse(imports: DataFrame) -> DataFrame:
     Needs kind, batch_id, src_row, loaded_at, code, name, short_name, parent_name.
     Skipped rows keep their stripped fields, null where the source was null.
     """
-    rows = imports.dropDuplicates(["kind", "batch_id", "src_row"])
+    return cleansed_fields(imports.dropDuplicates(["kind", "batch_id", "src_row"]))
+
+
+def cleansed_fields(rows: DataFrame) -> DataFrame:
+    """cleanse without dropping repeated rows."""
     stripped = rows.select("kind", "batch_id", "src_row", "loaded_at",
                            *[strip_unicode(F.col(c)).alias(c) for c in ("code", "name", "short_name", "parent_name")])
     bad_code = F.col("code").isNull() | (F.col("code") == "")
@@ -67,11 +71,20 @@ def applied_rows(cleansed: DataFrame, batches: DataFrame) -> DataFrame:
         "app", F.struct("batch_at", "batch_id", "src_row"))
 
 
+def applications(applied: DataFrame) -> DataFrame:
+    """Per code its newest record (v) and when it was applied first."""
+    return applied.groupBy("kind", "code").agg(F.max_by(F.struct(*FIELDS), F.col("app")).alias("v"),
+                                               F.min("app").alias("first_app"))
+
+
 def upsert(master: DataFrame, applied: DataFrame) -> DataFrame:
     """Master after applying every ok row; existing codes keep their place, new ones follow
     in order of first application. Adds seq_order (1 = first) per kind."""
-    final = (applied.groupBy("kind", "code")
-             .agg(F.max_by(F.struct(*FIELDS), F.col("app")).alias("v"), F.min("app").alias("first_app")))
+    return merge_applications(master, applications(applied))
+
+
+def merge_applications(master: DataFrame, final: DataFrame) -> DataFrame:
+    """upsert from one row per code, as applications gives it."""
     merged = master.join(final, ["kind", "code"], "full_outer")
     is_new = F.col("seq").isNull()
     out = merged.select(
@@ -85,15 +98,18 @@ def upsert(master: DataFrame, applied: DataFrame) -> DataFrame:
 
 def import_counts(master: DataFrame, cleansed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: codes imported as new, rows updating existing records, rows skipped."""
-    applied = applied_rows(cleansed, batches)
-    first = (applied.groupBy("kind", "code").agg(F.min("app").alias("first_app"))
-             .join(master.select("kind", "code"), ["kind", "code"], "left_anti")
-             .select("kind", F.col("first_app.batch_id").alias("batch_id"), "code"))
-    imported = first.groupBy("kind", "batch_id").agg(F.count("*").alias("imported"))
     per_batch = (cleansed.groupBy("kind", "batch_id")
                  .agg(F.count_if(F.col("status") == "ok").alias("ok_rows"),
                       F.count_if(F.col("status") != "ok").alias("skipped")))
-    return (per_batch.join(batches, ["kind", "batch_id"]).join(imported, ["kind", "batch_id"], "left")
+    return counts_of_batches(master, applications(applied_rows(cleansed, batches)),
+                             per_batch.join(batches, ["kind", "batch_id"]))
+
+
+def counts_of_batches(master: DataFrame, final: DataFrame, batches: DataFrame) -> DataFrame:
+    """import_counts from one row per code (applications) and the number of rows per batch."""
+    imported = (final.join(master.select("kind", "code"), ["kind", "code"], "left_anti")
+                .groupBy("kind", F.col("first_app.batch_id").alias("batch_id")).agg(F.count("*").alias("imported")))
+    return (batches.join(imported, ["kind", "batch_id"], "left")
             .select("kind", "batch_id", F.col("batch_at").alias("loaded_at"),
                     F.coalesce("imported", F.lit(0)).cast("long").alias("imported"),
                     (F.col("ok_rows") - F.coalesce("imported", F.lit(0))).cast("long").alias("updated"),

@@ -32,8 +32,8 @@ ARRIVAL_COLUMNS = (*K, "path", "status", "missing_sections", "receivable_count",
                    "unmatched_count", "debit_total", "credit_total")
 
 
-def run_stream(spark: SparkSession, source: DataFrame, handler, checkpoint: str) -> None:
-    query = (source.writeStream.foreachBatch(handler)
+def run_stream(spark: SparkSession, source: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    query = (source.writeStream.outputMode(mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -115,28 +115,31 @@ def upload_arrival_windows(spark: SparkSession, base: str, output_dir: str | Non
                            late_days: int = 45, max_files: int | None = None) -> DataFrame:
     """Uploads, rows and books per calendar day (UTC) of loaded_at, late data included.
 
-    Each micro-batch appends its distinct row keys; the daily counts are exact
-    distinct counts over all keys seen, so repeated loads and replays count once.
+    Each micro-batch appends one bitmap of row numbers per upload and period,
+    so what is kept grows with the uploads, not with their rows. Merging the
+    bitmaps counts every row once, also after repeated loads and replays.
     """
     out = output_dir or work_path(spark, "upload_arrival_windows")
-    keys_path = os.path.join(out, "keys")
-    key_cols = ["file_name", "loaded_at", "row_no", "book_id", "year", "month"]
+    path = os.path.join(out, "uploads")
+    upload, period = ["file_name", "loaded_at"], list(K)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.select(*key_cols).dropDuplicates().write.mode("append").parquet(keys_path)
+        (batch.groupBy(*upload, *period, F.bitmap_bucket_number("row_no").alias("bucket"))
+         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("row_no")).alias("rows"))
+         .write.mode("append").parquet(path, compression="zstd"))
 
     run_stream(spark, stream_table(spark, base, "sheet_rows", max_files), handle,
                 os.path.join(out, "_checkpoint"))
-    schema = T.StructType([f for f in SCHEMAS["sheet_rows"].fields if f.name in key_cols])
-    keys = _staged(spark, keys_path, schema).dropDuplicates(["file_name", "loaded_at", "row_no"])
+    kept = [f for f in SCHEMAS["sheet_rows"].fields if f.name in (*upload, *period)]
+    schema = T.StructType([*kept, T.StructField("bucket", T.LongType()), T.StructField("rows", T.BinaryType())])
+    uploads = _staged(spark, path, schema).withColumn("w", F.window("loaded_at", "1 day"))
     ended = F.add_months(F.make_date("year", "month", F.lit(1)), 1).cast("timestamp_ntz")
     late = F.col("loaded_at") > ended + F.expr(f"INTERVAL {int(late_days)} DAYS")
-    day = F.window("loaded_at", "1 day")
-    upload = F.struct("file_name", "loaded_at")
-    return (keys.withColumn("w", day).groupBy("w")
-            .agg(F.count_distinct(upload).alias("uploads"), F.count("*").alias("rows"),
-                 F.count_distinct("book_id").alias("books"),
-                 F.count_distinct(F.when(late, upload)).alias("late_uploads"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-                    "uploads", "rows", "books", "late_uploads"))
+    name = F.struct(*upload)
+    days = uploads.groupBy("w").agg(F.count_distinct(name).alias("uploads"), F.count_distinct("book_id").alias("books"),
+                                    F.count_distinct(F.when(late, name)).alias("late_uploads"))
+    rows = (uploads.groupBy("w", *upload, "bucket").agg(F.bitmap_count(F.bitmap_or_agg("rows")).alias("n"))
+            .groupBy("w").agg(F.sum("n").alias("rows")))
+    return days.join(rows, "w").select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"), F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        "uploads", "rows", "books", "late_uploads")
