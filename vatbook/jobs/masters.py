@@ -12,6 +12,7 @@ from vatbook.books import Books
 from vatbook.config import CUSTOMER_HEADERS, SUPPLIER_HEADERS
 from vatbook.operators import masters as M
 from vatbook.operators import matching
+from vatbook.operators.ranking import global_rank
 from vatbook.session import work_path
 from vatbook.sources.master_files import DECODED_SCHEMA, decode_master_files
 
@@ -182,11 +183,34 @@ def customer_versions(b: Books) -> DataFrame:
     return M.history(master.drop("kind"), changes, edits)
 
 
-def customer_alias_intervals(b: Books) -> DataFrame:
-    """When each alias text belonged to which customer, over the whole history of the customer master."""
+def customer_places(b: Books) -> DataFrame:
+    """Each customer code's place in order of creation, over the master, import batches and hand edits."""
     imports, edits = _imports(b, "customer"), b.table("record_edits").filter(F.col("kind") == "customer")
     applied = M.applied_rows(M.cleanse(imports), M.batch_times(imports))
-    return matching.alias_intervals(customer_versions(b), M.creation_order(b.table("customer_master"), applied, edits))
+    return M.creation_order(b.table("customer_master"), applied, edits)
+
+
+def customer_alias_intervals(b: Books) -> DataFrame:
+    """When each alias text belonged to which customer, over the whole history of the customer master."""
+    return matching.alias_intervals(customer_versions(b), customer_places(b))
+
+
+def master_merge(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Map every current customer record to the one that its company keeps.
+
+    Writes the merged master, one record per company in order of creation, as a
+    new snapshot.
+    """
+    b = Books(spark, base)
+    out = output_dir or work_path(spark, "master_merge")
+    places = customer_places(b)
+    current = customer_versions(b).filter("is_current").select("code", *M.FIELDS).join(places, "code")
+    M.merged_companies(current).write.mode("errorifexists").parquet(os.path.join(out, "merged_codes"))
+    merged = spark.read.parquet(os.path.join(out, "merged_codes"))
+    companies = merged.filter(F.col("code") == F.col("merged_code")).select("code", *M.FIELDS).join(places, "code")
+    (global_rank(companies, ["place"], "seq").select("code", *M.FIELDS, "seq")
+     .write.mode("errorifexists").parquet(os.path.join(out, "customer_master")))
+    return merged
 
 
 def customer_history(spark: SparkSession, base: str) -> DataFrame:

@@ -130,6 +130,11 @@ def section_totals(spark: SparkSession, base: str) -> DataFrame:
     return invoices.section_totals(books.details, books.bounds)
 
 
+def subtotal_check(spark: SparkSession, base: str) -> DataFrame:
+    """Subtotals typed into the sheets against what the close takes, drops and ignores of their rows."""
+    return invoices.subtotals(Books(spark, base).layout)
+
+
 def section_statistics(spark: SparkSession, base: str) -> DataFrame:
     """Per section with a header: rows kept, dropped by colour, dropped otherwise, net and tax kept."""
     books = Books(spark, base)

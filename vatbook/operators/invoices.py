@@ -9,11 +9,11 @@ accounted for with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatbook.config import (AMOUNT_FIELDS, HIGHLIGHT_CELL_INDEX, HIGHLIGHT_COLOURS,
-                            INVOICE_HEADERS, INVOICE_TYPES, K, TOTAL_ROW_NAME)
+                            INVOICE_HEADERS, INVOICE_TYPES, K, SECTIONS, SUMMARY_KEYWORDS, TOTAL_ROW_NAME)
 from vatbook.functions.amounts import (MONEY_SUM, NUMBER_PATTERN, money_sum,
                                        parse_trimmed, zero_money)
 from vatbook.functions.text import has_summary_keyword, strip_ascii
@@ -45,19 +45,19 @@ def _cell_of(header: Column, name: str) -> Column:
     return F.try_element_at(F.col("cells"), F.nullif(pos, F.lit(0)))
 
 
-def data_rows(layout: DataFrame, with_period_rows: bool = False) -> DataFrame:
+def data_rows(layout: DataFrame, with_period_rows: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every row inside a section's data range, with raw field texts and the drop reason.
 
     reason is null for a kept row, else the first of 'blank', 'summary',
     'highlight', 'bad_amount' that applies. Amount texts are trimmed once into
-    *_num columns that parsing reads.
+    *_num columns that parsing reads. `extra` names layout columns to keep.
     """
     period_row = F.col("row_no") == F.col("max_row")
     keep = F.col("section").isNotNull() | period_row if with_period_rows else F.col("section").isNotNull()
     rows = layout.filter(keep).withColumn("_period_row", period_row)
     header = F.col("header_cells")
     raw = [_cell_of(header, title).alias(f"{field}_text") for title, field in INVOICE_HEADERS]
-    df = rows.select(*K, "section", "row_no", "period_ok", "cells", "_period_row",
+    df = rows.select(*K, "section", "row_no", "period_ok", "cells", "_period_row", *extra,
                      F.when(F.col("_period_row"), F.struct(*BOUND_COLUMNS)).alias("period"),
                      fill_of_colour_cell().alias("fill_rgb"), *raw)
     df = df.select("*", *[strip_ascii(F.col(f"{f}_text")).alias(f"{f}_num") for f in AMOUNT_FIELDS])
@@ -121,6 +121,38 @@ def rejected_amounts(layout: DataFrame) -> DataFrame:
                     F.col("f.value").alias("value")))
 
 
+def subtotals(layout: DataFrame) -> DataFrame:
+    """Each subtotal typed into a sheet against the rows above it, per section and measure.
+
+    A section's subtotal is the first row after its header whose name says so,
+    before the next section. The rows between are kept as invoices, dropped,
+    or ignored because they lie beyond the section's end.
+    """
+    starts = [F.col(f"start_{s}") for s in SECTIONS]
+    latest = F.greatest(*[F.when(start <= F.col("row_no"), start) for start in starts])
+    of_area = lambda name: F.coalesce(*[F.when(start == latest, F.col(f"{name}_{s}")) for s, start in zip(SECTIONS, starts)])
+    area = F.coalesce(*[F.when(start == latest, F.lit(s)) for s, start in zip(SECTIONS, starts)])
+    rows = (layout.withColumn("inside", F.col("section").isNotNull()).withColumn("_header", of_area("header"))
+            .withColumn("header_cells", of_area("header_cells"))
+            .withColumn("section", F.when(F.col("row_no") > F.col("_header"), area)))
+    rows = data_rows(rows, extra=("inside",))
+    name = F.col("party_name_text")
+    is_subtotal = name.contains(SUMMARY_KEYWORDS[0]) | name.contains(SUMMARY_KEYWORDS[1])
+    rows = rows.withColumn("_at", F.min(F.when(is_subtotal, F.col("row_no"))).over(Window.partitionBy(*K, "section")))
+    above = F.col("row_no") < F.col("_at")
+    kinds = {"kept": F.col("inside") & F.col("reason").isNull(), "dropped": F.col("inside") & F.col("reason").isNotNull(),
+             "ignored": ~F.col("inside")}
+    number = lambda f: F.when(F.col(f"{f}_num").rlike(NUMBER_PATTERN), parse_trimmed(F.col(f"{f}_num")))
+    measures = ("invoice_count", "gross", "net", "tax")
+    sums = rows.filter(F.col("row_no") <= F.col("_at")).groupBy(*K, "section").agg(*[
+        F.struct(F.lit(f).alias("measure"), F.max(F.when(~above, number(f))).cast(MONEY_SUM).alias("stated"),
+                 *[money_sum(F.when(above & chosen, number(f))).alias(kind) for kind, chosen in kinds.items()]).alias(f)
+        for f in measures])
+    gap = F.col("stated") - F.col("kept") - F.col("dropped") - F.col("ignored")
+    return (sums.select(*K, "section", F.inline(F.array(*measures))).filter(F.col("stated").isNotNull())
+            .withColumn("gap", gap.cast(MONEY_SUM)))
+
+
 def split_rows(layout: DataFrame) -> DataFrame:
     """Rows of the standalone split: blank and summary rows dropped, highlighted rows and
     unparsable amounts kept, every field as its cell text."""

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatbook.functions.text import folded_name, strip_unicode
+from vatbook.operators.graphs import connected_components
 from vatbook.operators.ranking import rank_within
+from vatbook.session import shared_dir
 
 FIELDS = ("name", "short_name", "parent_name")
 
@@ -229,6 +231,32 @@ def duplicate_names(masters: DataFrame) -> DataFrame:
     return df.join(groups, ["kind", "norm_name"]).select("kind", "norm_name", "code", "name", "group_size")
 
 
+def merged_companies(records: DataFrame) -> DataFrame:
+    """Every record with the code and fields of its company's merged record.
+
+    `records` holds code, FIELDS and place (creation_order). Records describe
+    one company if their folded names are equal, or their codes without white
+    space and leading zeros, or if other records link them. The earliest
+    record's code stays, and of each field the earliest value that is not blank.
+    """
+    spark = records.sparkSession
+    shared_dir(spark)
+    records = records.select("code", *FIELDS, "place").checkpoint()
+    code = F.regexp_replace(F.regexp_replace("code", r"(?U)\s+", ""), "^0+(?=.)", "")
+    keys = F.explode(F.array(F.struct(F.lit("name").alias("by"), folded_name(F.col("name")).alias("key")),
+                             F.struct(F.lit("code").alias("by"), code.alias("key"))))
+    offers = records.select("code", keys.alias("k")).filter(F.col("k.key") != "")
+    shared = offers.groupBy("k").agg(F.min("code").alias("least"), F.max("code").alias("most")).filter("least < most")
+    links = connected_components(offers.join(shared.select("k", "least"), "k").select("code", "least"))
+    grouped = (records.join(links, F.col("code") == F.col("node"), "left")
+               .withColumn("company", F.coalesce("component", "code")).drop("node", "component"))
+    filled = lambda f: F.col(f).rlike(r"(?U)\S")
+    merged = grouped.groupBy("company").agg(
+        F.min_by("code", "place").alias("merged_code"),
+        *[F.coalesce(F.min_by(F.when(filled(f), F.col(f)), F.when(filled(f), F.col("place"))), F.lit("")).alias(f) for f in FIELDS])
+    return grouped.select("code", "company").join(merged, "company").select("code", "merged_code", *FIELDS)
+
+
 def search(masters: DataFrame, q: str) -> DataFrame:
     """Records whose concatenated cells contain q, ignoring case."""
     text = F.lower(F.concat_ws("", "code", "name", "short_name", "parent_name"))
