@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from vatbook.sources.tables import SCHEMAS
+from vatbook.sources.workbooks import decode_sheet, workbook_sheets
 
 HEADER = ["单位名称", "日期", "发票张数", "发票号", "单票合计", "金额", "税额", "备注"]
 LOADED = dt.datetime(2026, 4, 5, 9, 0)
@@ -60,3 +61,8 @@ def sheet_rows(spark, sheet, book="B1", year=2026, month=3, file_name="uploads/B
 
 def customers(spark, rows=CUSTOMERS):
     return spark.createDataFrame(rows, SCHEMAS["customer_master"])
+
+
+def decode_file(path, loaded_at, content: bytes) -> list[tuple]:
+    """All decoded rows of one workbook, sheet by sheet."""
+    return [row for sheet in workbook_sheets(path, loaded_at, content) for row in decode_sheet(*sheet)]

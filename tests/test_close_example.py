@@ -162,6 +162,6 @@ def test_split_report_counts_highlighted_rows_and_names_missing_sheets(spark, bo
     targets = spark.createDataFrame([(1, "B1", 2026, 3, 4), (2, "B1", 2026, 4, 5)],
                                     "request_id long, book_id string, year int, month int, requested_month int")
     got = {(r.request_id, r.section): (r.rows_kept, r.net, r.tax, r.error)
-           for r in close.split_outcomes(targets, books.layout).collect()}
+           for r in close.split_outcomes(targets, invoices.split_data(books.layout)).collect()}
     assert got == {(1, "special"): (4, D("750.00"), D("97.50"), None), (1, "ordinary"): (4, D("550.00"), D("33.00"), None),
                    (1, "input"): (2, D("500.00"), D("65.00"), None), (2, None): (None, None, None, "missing_sheet")}

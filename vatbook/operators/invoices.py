@@ -153,13 +153,19 @@ def subtotals(layout: DataFrame) -> DataFrame:
             .withColumn("gap", gap.cast(MONEY_SUM)))
 
 
-def split_rows(layout: DataFrame) -> DataFrame:
+def split_data(layout: DataFrame) -> DataFrame:
+    """Fields as cell texts and drop reason of every data row, and of each sheet's last row, which also
+    carries the sheet's bounds: all that the standalone split needs of the sheets."""
+    rows = data_rows(layout, with_period_rows=True)
+    return rows.select(*K, "section", "row_no", "period_ok", "_period_row", "period", "reason",
+                       *[F.col(f"{field}_text").alias(field) for _, field in INVOICE_HEADERS])
+
+
+def split_rows(data: DataFrame) -> DataFrame:
     """Rows of the standalone split: blank and summary rows dropped, highlighted rows and
     unparsable amounts kept, every field as its cell text."""
-    rows = data_rows(layout).filter(F.col("reason").isNull()
-                                    | F.col("reason").isin("highlight", "bad_amount"))
-    return rows.select(*K, "section", "row_no", "period_ok",
-                       *[F.col(f"{field}_text").alias(field) for _, field in INVOICE_HEADERS])
+    kept = F.col("reason").isNull() | F.col("reason").isin("highlight", "bad_amount")
+    return data.filter(F.col("section").isNotNull() & kept).drop("_period_row", "period", "reason")
 
 
 def split_row_id(*cols: Column) -> Column:
