@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vatbook.llm.language_id import identify_language
 from vatbook.llm.language_model import score_texts
-from vatbook.llm.neighbours import nearest_neighbours
+from vatbook.llm.neighbours import embedding_neighbours, nearest_neighbours
 from vatbook.llm.quality import score_quality
 from vatbook.llm.token_counts import PrefixScorer, count_tokens
 
@@ -34,6 +34,30 @@ def test_neighbours_reach_recall(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_of_the_embeddings(spark, data_dir):
+    table = spark.read.parquet(f"{data_dir}/sf0.1/embeddings.parquet")
+    found: dict[int, set[int]] = {}
+    for r in embedding_neighbours(spark, f"{data_dir}/sf0.1").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    rows = table.select("vec_id", "embedding").collect()
+    ids, vectors = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows])
+    hits = []
+    for q in np.flatnonzero(ids % 20 == 0):
+        best = [i for i in ids[np.lexsort((ids, -(vectors @ vectors[q])))][:21].tolist() if i != ids[q]][:20]
+        hits.append(len(found[ids[q]].intersection(best)) / 20)
+    assert np.mean(hits) >= 0.95
+
+
+def test_quality_keeps_columns_of_any_name(spark):
+    rows = [(i, f"good text number {i} of many" if i % 2 else "$$ !! 77 ##", "x", i) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _label string, features long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    for keep_text in (False, True):
+        scored = score_quality(table, labels, keep_text=keep_text)
+        assert scored.columns == [c for c in table.columns if keep_text or c != "text"] + ["score"]
+        assert all((r.score > 0.5) == (r.doc_id % 2 == 1) and r.features == r.doc_id for r in scored.collect())
+
+
 def test_base_score_equals_plain_counts(spark):
     texts = ["A b c a", "b b\tC", None, "", "new words here a"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -52,10 +76,10 @@ def test_held_out_accuracy(spark, small_dir):
     held = {i for i in range(1000) if zlib.crc32(str(i).encode()) % 5 == 0}
     learn = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
     true = {r.doc_id: r.lang for r in documents.select("doc_id", "lang").collect()}
-    odd = spark.createDataFrame([(5001, None, "en"), (5002, " 12 !", None)], documents.schema)
+    odd = spark.createDataFrame([(5001, None, "en"), (5002, " 12 !", None), (5003, "— — €", None), (5004, "１２３ ４５ 😀", None)], documents.schema)
     found = {r.doc_id: r for r in identify_language(documents.unionAll(odd), learn=learn).collect()}
     assert np.mean([found[i].lang_pred == true[i] for i in held]) > 0.95
-    assert found[5001].lang_pred == found[5002].lang_pred == "und"
+    assert {(found[i].lang_pred, found[i].score) for i in range(5001, 5005)} == {("und", 0.0)}
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     scores = {r.doc_id: r.score for r in score_quality(documents.unionAll(odd), labels, learn=learn).collect()}
     known = {r.doc_id: r.quality for r in labels.collect() if r.doc_id in held}

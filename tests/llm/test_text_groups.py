@@ -32,7 +32,7 @@ def test_groups_equal_plain_search(spark, tmp_path, word):
             rows.append((len(rows), " ".join(copy)))
     rows += [(200, None), (201, ""), (202, "a b"), (203, "A  b"), (204, " \n"), (5, rows[5][1]), (None, rows[0][1])]
     path = str(tmp_path / "documents")
-    spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as component_id").repartition(3).write.parquet(path)
+    spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as component_id", "'x' as _set", "2 as _row").repartition(3).write.parquet(path)
     sets = [(i, shingles(text)) for i, text in rows]
     group = {i: i for i, _ in rows}
     for _ in range(30):
@@ -40,13 +40,15 @@ def test_groups_equal_plain_search(spark, tmp_path, word):
             for j, b in sets:
                 if a and b and 100 * len(a & b) >= 75 * len(a | b) and None not in (i, j):
                     group[i] = group[j] = min(group[i], group[j])
-    found = group_near_duplicates(spark.read.parquet(path)).collect()
-    assert len(found) == len(rows)
-    for r in found:
-        assert r.n_shingles == len(dict(sets)[r.doc_id])
-        assert r.component_id == (group[r.doc_id] if r.doc_id is not None else group[0])
-    kept = [r.doc_id for r in drop_near_duplicates(spark.read.parquet(path)).collect()]
-    assert sorted(kept) == sorted({group[i] for i, _ in rows if i is not None})
+    for in_files in (False, True):
+        found = group_near_duplicates(spark.read.parquet(path), in_files=in_files).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            assert r.n_shingles == len(dict(sets)[r.doc_id]) and (r["_set"], r["_row"]) == ("x", 2)
+            assert r.component_id == (group[r.doc_id] if r.doc_id is not None else group[0])
+        kept = drop_near_duplicates(spark.read.parquet(path), in_files=in_files)
+        assert kept.columns == ["doc_id", "text", "component_id", "_set", "_row"]
+        assert sorted(r.doc_id for r in kept.collect()) == sorted({group[i] for i, _ in rows if i is not None})
 
 
 def test_repeated_passage_is_cut_once(spark, tmp_path, word):

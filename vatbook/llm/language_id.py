@@ -9,6 +9,7 @@ backpropagation through time on segments of a bounded sample of documents.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ UNDETERMINED = "und"
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
+_ASCII_LETTER = re.compile(rb"[A-Za-z]")
 _CLEAN = np.where(_IS_LETTER[LOWER], LOWER, 0x20).astype(np.uint8)
 
 
@@ -134,6 +136,11 @@ def train_tagger(examples: pa.Table, languages: list[str]) -> ByteTagger:
     return tagger.fit(segments[rows], labels[rows]) if len(rows) else tagger
 
 
+def has_letter(text: bytes) -> bool:
+    """Whether a UTF-8 text has a letter of any script."""
+    return _ASCII_LETTER.search(text) is not None or any(map(str.isalpha, text.decode()))
+
+
 def identify_language(documents: DataFrame, *, learn: Column | None = None, text: str = "text", lang: str = "lang",
                       sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """The documents without text and lang, with `lang_pred` and its probability `score`.
@@ -169,9 +176,10 @@ def identify_language(documents: DataFrame, *, learn: Column | None = None, text
                     np.add.at(total, own, found)
                     np.add.at(letters, own, lettered.sum(axis=1))
                 mean = total / np.maximum(letters, 1)[:, None]
-                best = mean.argmax(axis=1)
-                names += [languages[b] if n else UNDETERMINED for b, n in zip(best.tolist(), letters.tolist())]
-                scores += np.clip(mean[np.arange(len(best)), best], 0, 1).tolist()
+                best, data, bounds = mean.argmax(axis=1), chunk.data.tobytes(), chunk.offsets.tolist()
+                known = np.array([bool(languages) and has_letter(data[a:b]) for a, b in zip(bounds, bounds[1:])])
+                names += [languages[b] if k else UNDETERMINED for b, k in zip(best.tolist(), known.tolist())]
+                scores += np.where(known, np.clip(mean[np.arange(len(best)), best], 0, 1), 0).tolist()
             kept = batch.drop_columns([text, lang])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              [*kept.schema.names, "lang_pred", "score"])

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -143,7 +144,8 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
     """The numbered documents (_row) without their text, with n_shingles and _group, null without shingles."""
     spark = documents.sparkSession
     path = work_path(spark, "near_duplicates")
-    frequent = frequent_words(count_words(documents.select(text)), FREQUENT_WORDS)
+    count_words(documents.select(text)).write.parquet(f"{path}/words", compression="zstd")
+    frequent = frequent_words(spark.read.parquet(f"{path}/words"), FREQUENT_WORDS)
     _describe_sets(documents, text, frequent).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     kept = sets.where("_prefix is not null")
@@ -218,35 +220,61 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
     return labelled.withColumn("_group", F.coalesce("_group", "_set")).drop("_set")
 
 
-def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
+def rows_in_files(table: DataFrame) -> bool:
+    """Whether the table's rows can be named by their place in files; only for tables as read, not for joined ones."""
+    try:
+        table.select("_metadata.row_index")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _identified(documents: DataFrame, in_files: bool) -> DataFrame:
+    """The documents with columns c0, c1, ... and _row, which names the same row in every later job."""
+    names = [f"c{i}" for i in range(len(documents.columns))]
+    if not in_files:
+        return number_rows(documents.toDF(*names), work_path(documents.sparkSession, "near_duplicate_rows"))
+    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return documents.select("*", row).toDF(*names, "_row")
+
+
+def group_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id", in_files: bool = False) -> DataFrame:
     """The documents without their text, with n_shingles and component_id.
 
     component_id is the smallest key that links reach, the document's own
     included. Texts without words, null ones too, have no shingles and link to
     nothing. Repeated rows are kept and link to each other; a null key never
-    names a group that has another one.
+    names a group that has another one. Columns named n_shingles or
+    component_id are replaced.
+
+    Rows must be told apart in several jobs. Those of a table as Parquet files
+    hold it (in_files) are named by file and place; others are numbered in a
+    written copy of the table.
     """
-    path = work_path(documents.sparkSession, "near_duplicate_rows")
-    documents = number_rows(documents.drop("n_shingles", "component_id"), f"{path}/documents")
-    labelled = _group_rows(documents, text)
-    least = labelled.where("_group is not null").groupBy("_group").agg(F.min(key).alias("component_id"))
+    documents = documents.drop("n_shingles", "component_id")
+    names = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    labelled = _group_rows(_identified(documents, in_files), names[text])
+    least = labelled.where("_group is not null").groupBy("_group").agg(F.min(names[key]).alias("least"))
     return labelled.join(least, "_group", "left").select(
-        *(c for c in documents.columns if c not in (text, "_row")), "n_shingles",
-        F.coalesce("component_id", key).alias("component_id"))
+        *(F.col(c).alias(name) for name, c in names.items() if name != text), "n_shingles",
+        F.coalesce("least", names[key]).alias("component_id"))
+
 
+def drop_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id", in_files: bool = False) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest key, and all texts without words.
 
-def drop_near_duplicates(documents: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest key, and all texts without words."""
-    path = work_path(documents.sparkSession, "near_duplicate_rows")
-    documents = number_rows(documents, f"{path}/documents")
-    _group_rows(documents.select("_row", key, text), text).write.parquet(f"{path}/groups")
-    rows = documents.sparkSession.read.parquet(f"{path}/groups")
-    first = rows.where("_group is not null").groupBy("_group").agg(
-        F.min(F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), "_row")).alias("first"))
-    kept = first.select("first._row").unionAll(rows.where("_group is null").select("_row"))
-    return documents.join(kept, "_row", "left_semi").drop("_row")
+    in_files is as for group_near_duplicates.
+    """
+    names = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    rows, path = _identified(documents, in_files), work_path(documents.sparkSession, "near_duplicate_groups")
+    _group_rows(rows.select("_row", names[key], names[text]), names[text]).write.parquet(path)
+    groups = documents.sparkSession.read.parquet(path)
+    first = groups.where("_group is not null").groupBy("_group").agg(
+        F.min(F.struct(F.col(names[key]).isNull().alias("last"), F.col(names[key]).alias("key"), "_row")).alias("first"))
+    kept = first.select("first._row").unionAll(groups.where("_group is null").select("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row").toDF(*documents.columns)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
+    return group_near_duplicates(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), in_files=True)

@@ -3,7 +3,8 @@
 Each hash function is one random projection, kept as a sorted array. A query
 opens a window around its own projection in every array and widens all windows
 together (virtual rehashing) until enough vectors lie in many of them. Those
-vectors are verified by their exact inner product. To turn the largest inner
+vectors are verified by their exact inner product. How many are enough is
+measured in every block on a few of its queries. To turn the largest inner
 product into the smallest distance, vectors get one more component that brings
 all of them to the same length.
 
@@ -22,7 +23,8 @@ from pyspark.sql import Window
 
 PROJECTIONS = 128
 COLLISIONS = 0.6
-CANDIDATES = 0.12
+RECALL = 0.98
+SAMPLE_QUERIES = 48
 WIDENING = 1.06
 VECTOR_BLOCK = 16_384  # below 65,536, so that ranks fit 16 bits
 QUERY_BLOCK = 4096
@@ -62,6 +64,19 @@ class CollisionIndex:
             width *= WIDENING
 
 
+def enough_candidates(index: CollisionIndex, queries: np.ndarray, k: int) -> int:
+    """How many candidates hold RECALL of the k true neighbours, measured on some queries by an exact search."""
+    wanted, k = max(8 * k, len(index.vectors) // 16), min(k, len(index.vectors))
+    scores = queries @ index.vectors.T
+    true = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    while wanted < len(index.vectors):
+        found = [np.isin(best, index.candidates(query, wanted)).mean() for query, best in zip(queries, true)]
+        if np.mean(found) >= RECALL:
+            break
+        wanted = int(wanted * 1.25)
+    return wanted
+
+
 def _search_block(k: int, longest: float):
     def search(group: pa.Table) -> pa.Table:
         ids, is_query = group["vec_id"].to_numpy(), group["is_query"].to_numpy(zero_copy_only=False)
@@ -70,7 +85,8 @@ def _search_block(k: int, longest: float):
         rows: list[tuple[np.ndarray, ...]] = []
         if len(own):
             index = CollisionIndex(pool, longest)
-            wanted = max(8 * k, int(CANDIDATES * len(own)))
+            sample = vectors[is_query][:SAMPLE_QUERIES]
+            wanted = enough_candidates(index, sample, k + 1) if len(sample) else 0
             for query_id, query in zip(ids[is_query], vectors[is_query]):
                 near = index.candidates(query, wanted)
                 near = near[own[near] != query_id]

@@ -99,37 +99,48 @@ def word_vectors(frequent: FrequentWords, contexts: np.ndarray) -> np.ndarray:
     return np.hstack((contexts / np.maximum(norms, 1e-9), own)).astype(np.float32)
 
 
-def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str,
-                   keep_text: bool = False) -> DataFrame:
-    """Add `features`, in place of the text unless that is kept: the mean of the text's word vectors, its share of repeated
-    neighbours and its log length."""
+def text_features(chunk: Chunk, frequent: FrequentWords, vectors: np.ndarray) -> np.ndarray:
+    """Per text the mean of its word vectors, its share of repeated neighbours and its log length."""
+    hashes, shape, first = _tokens(chunk)
+    repeats = np.zeros(len(hashes) + 1, np.float32)
+    repeats[1:-1] = hashes[1:] == hashes[:-1]
+    repeats[first] = 0
+    number = np.append(_numbers(hashes, shape, frequent), 0)
+    n = np.diff(first)[:, None]
+    sums = np.hstack((np.add.reduceat(vectors[number], first[:-1]), np.add.reduceat(repeats, first[:-1])[:, None]))
+    return np.hstack((np.where(n > 0, sums, 0) / np.maximum(n, 1), np.log1p(n))).astype(np.float32)
+
+
+def pool_documents(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str) -> DataFrame:
+    """The documents with `features`, their text_features, in place of their text."""
     shared = documents.sparkSession.sparkContext.broadcast((frequent, vectors))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, vectors = shared.value
         for batch in batches:
-            pooled = []
-            for chunk in text_chunks(batch.column(text)):
-                hashes, shape, first = _tokens(chunk)
-                repeats = np.zeros((len(hashes) + 1, 1), np.float32)
-                repeats[1:-1, 0] = hashes[1:] == hashes[:-1]
-                repeats[first] = 0
-                values = np.zeros((len(hashes) + 1, vectors.shape[1]), np.float32)
-                values[:-1] = vectors[_numbers(hashes, shape, frequent)]
-                values = np.hstack((values, repeats))
-                n = np.diff(first)[:, None]
-                sums = np.where(n > 0, np.add.reduceat(values, first[:-1]), 0)
-                pooled.append(np.hstack((sums / np.maximum(n, 1), np.log1p(n))).astype(np.float32))
-            width = vectors.shape[1] + 2
+            pooled = [text_features(chunk, *shared.value) for chunk in text_chunks(batch.column(text))]
             flat = np.concatenate(pooled).ravel() if pooled else np.zeros(0, np.float32)
-            features = pa.FixedSizeListArray.from_arrays(pa.array(flat), width).cast(pa.list_(pa.float32()))
-            kept = batch if keep_text else batch.remove_column(batch.schema.get_field_index(text))
+            features = pa.FixedSizeListArray.from_arrays(pa.array(flat), vectors.shape[1] + 2).cast(pa.list_(pa.float32()))
+            kept = batch.remove_column(batch.schema.get_field_index(text))
             yield pa.RecordBatch.from_arrays([*kept.columns, features], [*kept.schema.names, "features"])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if keep_text or f.name != text]
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != text]
     return documents.mapInArrow(pool, ", ".join([*schema, "features array<float>"]))
 
 
+def score_texts(documents: DataFrame, frequent: FrequentWords, vectors: np.ndarray, text: str, predict) -> DataFrame:
+    """The documents, text included, with `score`, which predict gives for their text_features."""
+    shared = documents.sparkSession.sparkContext.broadcast((frequent, vectors))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [predict(text_features(chunk, *shared.value)) for chunk in text_chunks(batch.column(text))]
+            column = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "score"])
+
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema]
+    return documents.mapInArrow(score, ", ".join([*schema, "score double"]))
+
+
 class TwoLayerNetwork:
     """One hidden tanh layer and a logistic output, trained by Adam and calibrated by a temperature."""
 
@@ -185,33 +196,44 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, learn: Column | No
     label 1, or 0.5. Null and empty texts are scored like any other; repeated
     rows are kept, and null labels are ignored.
     """
-    documents = documents.drop("score", "features", "_learn").withColumn("_learn", F.lit(True) if learn is None else learn)
-    texts = documents.select(text)
-    frequent = frequent_words(count_words(texts, lambda chunk: _tokens(chunk)[0]), VOCABULARY)
+    spark, path = documents.sparkSession, work_path(documents.sparkSession, "quality")
+    documents = documents.drop("score").withColumn("_learn", F.lit(True) if learn is None else learn)
+    columns = documents.columns[:-1]
+    names = {name: f"c{i}" for i, name in enumerate(columns)}
+    documents = documents.toDF(*names.values(), "learn")
+    texts = documents.select(names[text])
+    count_words(texts, lambda chunk: _tokens(chunk)[0]).write.parquet(f"{path}/words", compression="zstd")
+    frequent = frequent_words(spark.read.parquet(f"{path}/words"), VOCABULARY)
     vectors = word_vectors(frequent, _sum_contexts(texts, frequent))
-    path = work_path(documents.sparkSession, "quality_features")
-    columns = documents.columns if not keep_text else ["_learn", key, text]
-    pool_documents(documents.select(columns), frequent, vectors, text).write.parquet(path)
-    pooled = documents.sparkSession.read.parquet(path)
-    sample = (pooled.where("_learn").join(labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label")), key)
-              .select("features", "_label", F.xxhash64(key).alias("_order")).orderBy("_order").limit(training_rows).toArrow())
-    y = sample["_label"].to_numpy().astype(float)
-    known = 0.5 if not len(y) else float(y.mean())
+    pooled = documents if not keep_text else documents.select("learn", names[key], names[text])
+    pool_documents(pooled, frequent, vectors, names[text]).write.parquet(f"{path}/features")
+    pooled = spark.read.parquet(f"{path}/features")
+    known = labels.where(F.col(label).isNotNull()).select(F.col(key).alias(names[key]), F.col(label).alias("label"))
+    labelled = pooled.where("learn").join(known, names[key]).select("features", "label", F.xxhash64(names[key]).alias("order"))
+    # A hash share slightly above the wanted one keeps the sort small, however many rows are labelled.
+    share = min(1.0, 1.1 * training_rows / max(1, labelled.count()) + 1e-6)
+    chosen = labelled.where(F.pmod("order", F.lit(1 << 40)) < int(share * (1 << 40)))
+    sample = chosen.orderBy("order").limit(training_rows).toArrow()
+    y = sample["label"].to_numpy().astype(float)
+    mean = 0.5 if not len(y) else float(y.mean())
     network = None
-    if 0 < known < 1 and len(y) > 1:
+    if 0 < mean < 1 and len(y) > 1:
         network = TwoLayerNetwork().fit(np.array(sample["features"].to_pylist()), y)
 
+    def predict(features: np.ndarray) -> np.ndarray:
+        return np.full(len(features), mean) if network is None else network.predict(features)
+
+    if keep_text:
+        scored = score_texts(documents.drop("learn"), frequent, vectors, names[text], predict)
+        return scored.toDF(*columns, "score")
+
     @F.pandas_udf("double")
-    def predict(features):
+    def predict_stored(features):
         import pandas as pd
 
-        if network is None or not len(features):
-            return pd.Series(np.full(len(features), known))
-        return pd.Series(network.predict(np.vstack(features.to_numpy())))
+        return pd.Series(predict(np.vstack(features.to_numpy())) if len(features) else np.zeros(0))
 
-    if keep_text:
-        pooled = pool_documents(documents, frequent, vectors, text, keep_text)
-    return pooled.withColumn("score", predict("features")).drop("features", "_learn")
+    return pooled.select(*(F.col(c).alias(name) for name, c in names.items() if name != text), predict_stored("features").alias("score"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
