@@ -10,10 +10,12 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vatbook.llm.language_id import identify_language
-from vatbook.llm.language_model import score_texts
+from vatbook.llm.language_model import CLASSES, LogBilinearModel, WordClasses, group_words, score_texts
 from vatbook.llm.neighbours import embedding_neighbours, nearest_neighbours
 from vatbook.llm.quality import score_quality
 from vatbook.llm.token_counts import PrefixScorer, count_tokens
+from vatbook.llm.word_tables import FrequentWords, count_words, frequent_words
+from vatbook.llm.words import hash_word
 
 
 def test_neighbours_reach_recall(spark):
@@ -71,6 +73,39 @@ def test_base_score_equals_plain_counts(spark):
         assert abs(r.base_score - base) < 1e-9 and r.score < 0
 
 
+def test_word_probabilities_sum_to_one():
+    """Over all frequent words and the class of rare ones, after any context."""
+    draw = np.random.default_rng(4)
+    n = draw.integers(1, 1000, 500)
+    rank = np.empty(500, np.int64)
+    rank[np.argsort(-n, kind="stable")] = np.arange(500)
+    frequent = FrequentWords(np.sort(draw.integers(0, 1 << 60, 500).astype(np.uint64)), n, rank)
+    words = WordClasses.from_groups(frequent, draw.integers(0, 95, 500))
+    model = LogBilinearModel.start(np.full(CLASSES, 1 / CLASSES))
+    model.context += draw.normal(size=model.context.shape).astype("f4")
+    classes, place = words.find(np.append(frequent.word, np.uint64(3)))
+    assert place[-1] == -1 and len(set(classes[:-1][rank < 160])) == (rank < 160).sum()
+    for context in draw.integers(0, CLASSES, (5, 4)):
+        logs = model.log_probabilities(classes, np.tile(context, (501, 1))) + np.append(words.log_share, 0)
+        others = np.setdiff1d(np.arange(CLASSES), classes)  # classes without words
+        unused = np.exp(model.log_probabilities(others, np.tile(context, (len(others), 1)))).sum()
+        assert abs(np.exp(logs).sum() + unused - 1) < 1e-5
+
+
+def test_words_beside_the_same_words_share_a_class(spark):
+    """Made-up sentences of two kinds, each with its own frequent words around many rarer ones."""
+    draw = np.random.default_rng(5)
+    kinds = [([f"f{k}{i}" for i in range(80)], [f"r{k}{i}" for i in range(300)]) for k in "ab"]
+    often = 1 / np.arange(1, 81) ** 1.5
+    texts = [" ".join(w for _ in range(40) for w in (draw.choice(common, p=often / often.sum()), draw.choice(rare)))
+             for common, rare in kinds for _ in range(200)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    frequent = frequent_words(count_words(table), 10_000)
+    groups = group_words(table, frequent)
+    a, b = (np.bincount(groups[frequent.find(np.array([hash_word(w) for w in rare], np.uint64))], minlength=95) for _, rare in kinds)
+    assert np.maximum(a, b).sum() > 0.85 * 600 and np.count_nonzero(a) > 1
+
+
 def test_held_out_accuracy(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     held = {i for i in range(1000) if zlib.crc32(str(i).encode()) % 5 == 0}

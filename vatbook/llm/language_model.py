@@ -1,13 +1,15 @@
 """Score texts with a log-bilinear neural language model.
 
 The model predicts the class of each token from the classes of the tokens
-before it: frequent words are classes of their own, and all others share one.
+before it. The most frequent words are classes of their own; other frequent
+words share classes with those that stand next to the same words, and all rare
+words share one.
 Context vectors, weighted by position, add up to a prediction, whose products
 with all class vectors give the scores. Every task trains the model on its own
 texts by noise-contrastive estimation, and the averaged parameters start the
 next round. In scoring, one matrix product for a block of tokens gives all
-class scores, so the probabilities are normalised exactly. Within the shared
-class, a word's probability follows its count, with one added.
+class scores, so the probabilities are normalised exactly. Within a shared
+class, a word's probability follows its count.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vatbook.llm.word_tables import FrequentWords, count_words, frequent_words, lower_words
+from vatbook.llm.word_tables import BATCHED_WORDS, FrequentWords, count_words, frequent_words, lower_words
 from vatbook.llm.words import Chunk, text_chunks
 from vatbook.session import work_path
 
-CLASSES = 256
+CLASSES = 256  # the last one is that of rare words
+SINGLE_WORDS = 160
+PROFILE = 6
 CONTEXT = 4
 DIMENSIONS = 16
 NOISE = 32
@@ -119,28 +123,98 @@ class LogBilinearModel:
         return found
 
 
-def _classes(hashes: np.ndarray, frequent: FrequentWords) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each token, and its place among the frequent words (-1 if rarer)."""
-    place = frequent.find(hashes)
-    rank = np.where(place >= 0, frequent.rank[place] if len(frequent.rank) else 0, CLASSES)
-    return np.minimum(rank, CLASSES - 1), place
+@dataclass
+class WordClasses:
+    """Class of each frequent word, and the natural log of the word's share in its class."""
+
+    frequent: FrequentWords
+    of_word: np.ndarray
+    log_share: np.ndarray
+
+    @classmethod
+    def from_groups(cls, frequent: FrequentWords, groups: np.ndarray) -> WordClasses:
+        """The most frequent words alone, the others by group."""
+        of_word = np.where(frequent.rank < SINGLE_WORDS, frequent.rank, SINGLE_WORDS + groups)
+        totals = np.bincount(of_word, frequent.n, CLASSES)
+        return cls(frequent, of_word, np.log(frequent.n / totals[of_word]))
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each token, and its place among the frequent words (-1 if rarer)."""
+        place = self.frequent.find(hashes)
+        return np.append(self.of_word, CLASSES - 1)[place], place
+
 
+def group_words(texts: DataFrame, frequent: FrequentWords) -> np.ndarray:
+    """A group for every frequent word: words of a group stand next to the same most frequent words.
 
-def train_model(texts: DataFrame, frequent: FrequentWords, shares: np.ndarray) -> LogBilinearModel:
+    Random vectors of the words before and after a word add up to its profile
+    over all texts; k-means groups the mean profiles.
+    """
+    size, width = len(frequent.word), 2 * PROFILE
+    n_groups = CLASSES - 1 - SINGLE_WORDS
+    if size <= SINGLE_WORDS:
+        return np.zeros(size, np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, total = shared.value, np.zeros((width, size))
+        signs = np.random.default_rng(1).normal(size=(width, SINGLE_WORDS + 1))
+        signs[:, -1] = 0  # neighbours that are not among the most frequent words tell nothing
+        rank, found, waiting = np.append(np.minimum(frequent.rank, SINGLE_WORDS), SINGLE_WORDS), [], 0
+
+        def add() -> None:
+            place, before, after = (np.concatenate(part) for part in zip(*found))
+            for d in range(PROFILE):
+                total[d] += np.bincount(place, signs[d, before], size)
+                total[PROFILE + d] += np.bincount(place, signs[PROFILE + d, after], size)
+            found.clear()
+
+        for batch in batches:
+            for chunk in text_chunks(batch.column(0)):
+                place = frequent.find(tokens(chunk)[0])
+                near = np.concatenate(([SINGLE_WORDS], rank[place], [SINGLE_WORDS]))  # the end token parts the texts
+                wanted = np.flatnonzero(near[1:-1] * (place >= 0) == SINGLE_WORDS)
+                found.append((place[wanted], near[wanted], near[wanted + 2]))
+                waiting += len(wanted)
+                if waiting >= BATCHED_WORDS:
+                    add()
+                    waiting = 0
+        if found:
+            add()
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(row[used].astype(np.float32)) for row in total)], names)
+
+    names = ["place", *(f"v{d}" for d in range(width))]
+    summed = (texts.mapInArrow(profiles, ", ".join(["place long", *(f"{n} float" for n in names[1:])]))
+              .groupBy("place").agg(*(F.sum(n).alias(n) for n in names[1:])).toArrow())
+    means = np.zeros((size, width), np.float32)
+    means[summed["place"].to_numpy()] = np.stack([summed[n].to_numpy() for n in names[1:]], axis=1)
+    means /= frequent.n[:, None] + 5.0  # profiles of few occurrences count less
+    centres = means[np.argsort(frequent.rank)[SINGLE_WORDS:SINGLE_WORDS + n_groups]]
+    for _ in range(12):
+        groups = np.concatenate([(part @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+                                 for part in np.array_split(means, size // 65_536 + 1)])
+        weights = np.bincount(groups, frequent.n, len(centres))
+        sums = np.stack([np.bincount(groups, means[:, d] * frequent.n, len(centres)) for d in range(width)], axis=1)
+        centres = np.where(weights[:, None] > 0, sums / np.maximum(weights, 1)[:, None], centres).astype(np.float32)
+    return groups
+
+
+def train_model(texts: DataFrame, words: WordClasses, shares: np.ndarray) -> LogBilinearModel:
     """Train on all texts: every round averages what the tasks learned, weighted by their tokens."""
     model = LogBilinearModel.start(shares)
     for turn in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((model, frequent))
+        shared = texts.sparkSession.sparkContext.broadcast((model, words))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            begun, frequent = shared.value
+            begun, words = shared.value
             own = begun.from_flat(begun.flat().copy())
             squares = [np.full(a.shape, 1e-8) for a in (own.context, own.position, own.target, own.bias)]
             draw, seen = np.random.default_rng(turn), 0
             for batch in batches:
                 for chunk in text_chunks(batch.column(0)):
                     hashes, first = tokens(chunk)
-                    classes, _ = _classes(hashes, frequent)
+                    classes, _ = words.find(hashes)
                     own.learn(classes, contexts(classes, first), shares, draw, squares)
                     seen += len(classes)
             if seen:
@@ -168,35 +242,35 @@ def score_texts(documents: DataFrame, *, learn: Column | None = None, text: str
     spark = documents.sparkSession
     documents = documents.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
     texts = documents.where(F.lit(True) if learn is None else learn).select(text)
+    names = {name: f"c{i}" for i, name in enumerate(documents.columns)}
+    documents, text = documents.toDF(*names.values()), names.pop(text)
     path = work_path(spark, "language_model")
     count_words(texts, lambda chunk: tokens(chunk)[0]).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = frequent_words(counts, KNOWN_WORDS)
-    single = frequent.n[frequent.rank < CLASSES - 1]
-    other_total, other_distinct = int(total - single.sum()), distinct - len(single)
-    shares = np.full(CLASSES, 1.0)
-    shares[frequent.rank[frequent.rank < CLASSES - 1]] += single
-    shares[-1] += other_total
+    words = WordClasses.from_groups(frequent, group_words(texts, frequent))
+    rare_total, rare_distinct = int(total - frequent.n.sum()), distinct - len(frequent.n)
+    shares = np.bincount(words.of_word, frequent.n, CLASSES) + 1.0
+    shares[-1] += rare_total
     shares /= shares.sum()
-    model = train_model(texts, frequent, shares)
-    shared = spark.sparkContext.broadcast((model, frequent))
+    model = train_model(texts, words, shares)
+    shared = spark.sparkContext.broadcast((model, words))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent = shared.value
-        log_count = np.append(np.log10(frequent.n + 1.0), 0)
+        model, words = shared.value
+        log_count = np.append(np.log10(words.frequent.n + 1.0), 0)
+        log_share = np.append(words.log_share, 0)
         for batch in batches:
             columns = [[] for _ in range(6)]
             for chunk in text_chunks(batch.column(text)):
                 hashes, first = tokens(chunk)
-                classes, place = _classes(hashes, frequent)
-                by_class = model.log_probabilities(classes, contexts(classes, first)) / np.log(10)
-                logs, shared_class = log_count[place], classes == CLASSES - 1
+                classes, place = words.find(hashes)
+                by_model = (model.log_probabilities(classes, contexts(classes, first)) + log_share[place]) / np.log(10)
+                rare = place < 0
                 columns[0] += np.diff(first).tolist()
-                sums = (place >= 0, logs, by_class + np.where(shared_class, logs, 0), shared_class)
-                for column, values in zip(columns[1:], sums):
+                for column, values in zip(columns[1:], (~rare, log_count[place], by_model, rare)):
                     column += np.add.reduceat(values.astype(float), first[:-1]).tolist()
-                rare = place < 0
                 bounds = np.concatenate(([0], np.cumsum(rare)))[first]
                 rare = hashes[rare].view(np.int64)
                 columns[5] += [rare[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -214,13 +288,12 @@ def score_texts(documents: DataFrame, *, learn: Column | None = None, text: str
     rare = (scored.select("_row", F.explode("rare").alias("word")).join(counts, "word").groupBy("_row")
             .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")))
     logs = F.coalesce("rare_logs", F.lit(0.0))
-    extra = ("n_tokens", "known", "logs", "model", "shared", "rare")
     return scored.join(rare, "_row", "left").select(
-        *(c for c in documents.columns if c not in (text, *extra)), "n_tokens",
+        *(F.col(c).alias(name) for name, c in names.items()), "n_tokens",
         (F.col("known").cast("long") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + logs - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("model") + logs - F.col("shared") * F.log10(F.lit(float(other_total + other_distinct + 1)))).alias("score"))
+        (F.col("model") + logs - F.col("shared") * F.log10(F.lit(float(rare_total + rare_distinct + 1)))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:

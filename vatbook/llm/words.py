@@ -121,28 +121,3 @@ def hash_word(word: str) -> int:
     """The hash that hash_spans gives this word."""
     data = np.frombuffer(word.encode(), np.uint8)
     return int(hash_spans(data, np.array([0]), np.array([len(data)]))[0])
-
-
-def shingle_sets(chunk: Chunk, words: Words, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles of `width` words, as sorted hashes.
-
-    A text of fewer words has its whole word sequence as its only shingle; a
-    text without words has none.
-    """
-    hashes = hash_spans(LOWER[chunk.data], words.starts, words.ends)
-    rolled = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
-    for i in range(width):
-        rolled = mix(rolled + hashes[i:i + len(rolled)])
-    sets = []
-    for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if end - first >= width:
-            found = np.sort(rolled[first:end - width + 1])
-            sets.append(found[np.concatenate(([True], found[1:] != found[:-1]))])
-        elif end > first:
-            whole = np.zeros(1, np.uint64)
-            for value in hashes[first:end]:
-                whole = mix(whole + value)
-            sets.append(mix(whole + np.uint64(end - first)))
-        else:
-            sets.append(np.zeros(0, np.uint64))
-    return sets
