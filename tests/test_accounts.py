@@ -40,7 +40,9 @@ def test_vat_returns_equal_a_walk(spark, odd_dir):
 
 
 def test_balances_equal_a_walk(spark, odd_dir):
-    posted = {(r.book_id, r.year, r.month) for r in close.monthly_close(spark, odd_dir).collect() if (r.status, r.profile) == ("ok", "posting")}
+    books = Books(spark, odd_dir)
+    plan = close.close_plan(books, books.table("close_requests")).collect()
+    posted = {(r.book_id, r.year, r.month) for r in plan if (r.status, r.profile) == ("ok", "posting")}
     moves, first, last = defaultdict(lambda: [D(0), D(0)]), {}, {}
     for r in vouchers.posting_voucher_lines(spark, odd_dir).collect():
         if (r.book_id, r.year, r.month) in posted:
