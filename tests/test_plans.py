@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from vatbook.jobs import ledgers, masters, matching, vouchers
+from pyspark.sql import functions as F
+
+from vatbook.jobs import groups, ledgers, masters, matching, reports, sheets, vouchers, workbooks
+from vatbook.operators import name_model
+from vatbook.plans import close
+from vatbook.sources import workbook_writer
 
 
 def _plan(df) -> str:
@@ -37,3 +42,9 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "IsNotNull(code)" in plan
     plan = _plan(matching.customer_aliases(spark, small_dir))
     assert "seq:bigint" in plan and "ReadSchema: struct<code:string,name:string" in plan
+
+
+def test_invoice_fields_are_looked_up_once_per_row(spark, small_dir):
+    plan = _plan(sheets.gross_mismatch_rows(spark, small_dir))
+    assert plan.count("Generate inline") == 1
+    assert not any("array_position" in line for line in plan.splitlines() if "Filter" in line)
