@@ -48,3 +48,8 @@ def test_invoice_fields_are_looked_up_once_per_row(spark, small_dir):
     plan = _plan(sheets.gross_mismatch_rows(spark, small_dir))
     assert plan.count("Generate inline") == 1
     assert not any("array_position" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_sheets_are_sorted_once(spark, small_dir):
+    plan = _plan(groups.group_receivables(spark, small_dir))
+    assert plan.count("Sort [book_id#") == 1
