@@ -53,3 +53,8 @@ def test_invoice_fields_are_looked_up_once_per_row(spark, small_dir):
 def test_sheets_are_sorted_once(spark, small_dir):
     plan = _plan(groups.group_receivables(spark, small_dir))
     assert plan.count("Sort [book_id#") == 1
+
+
+def test_customer_activity_filters_plain_columns(spark, small_dir):
+    plan = _plan(reports.customer_activity(spark, small_dir))
+    assert not any("array_position" in line for line in plan.splitlines() if "Filter" in line)
