@@ -58,3 +58,7 @@ def test_sheets_are_sorted_once(spark, small_dir):
 def test_customer_activity_filters_plain_columns(spark, small_dir):
     plan = _plan(reports.customer_activity(spark, small_dir))
     assert not any("array_position" in line for line in plan.splitlines() if "Filter" in line)
+
+
+def test_ledger_ranking_reads_both_ledgers_in_one_pass(spark, small_dir):
+    assert "Union" not in _plan(ledgers.ledger_ranking(spark, small_dir))
