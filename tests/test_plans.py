@@ -62,3 +62,7 @@ def test_customer_activity_filters_plain_columns(spark, small_dir):
 
 def test_ledger_ranking_reads_both_ledgers_in_one_pass(spark, small_dir):
     assert "Union" not in _plan(ledgers.ledger_ranking(spark, small_dir))
+
+
+def test_name_variants_read_both_ledgers_in_one_pass(spark, small_dir):
+    assert "Union" not in _plan(ledgers.party_name_variants(spark, small_dir))
