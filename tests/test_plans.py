@@ -66,3 +66,7 @@ def test_ledger_ranking_reads_both_ledgers_in_one_pass(spark, small_dir):
 
 def test_name_variants_read_both_ledgers_in_one_pass(spark, small_dir):
     assert "Union" not in _plan(ledgers.party_name_variants(spark, small_dir))
+
+
+def test_voucher_export_reads_written_sheet_data(spark, small_dir):
+    assert "sheet_rows.parquet" not in _plan(close.requested_vouchers(spark, small_dir))
