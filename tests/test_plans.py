@@ -70,3 +70,7 @@ def test_name_variants_read_both_ledgers_in_one_pass(spark, small_dir):
 
 def test_voucher_export_reads_written_sheet_data(spark, small_dir):
     assert "sheet_rows.parquet" not in _plan(close.requested_vouchers(spark, small_dir))
+
+
+def test_repeated_uploads_are_counted_without_sorting_rows(spark, small_dir):
+    assert _plan(sheets.repeated_uploads(spark, small_dir)).count("HashAggregate(keys") >= 4
