@@ -74,3 +74,13 @@ def test_voucher_export_reads_written_sheet_data(spark, small_dir):
 
 def test_repeated_uploads_are_counted_without_sorting_rows(spark, small_dir):
     assert _plan(sheets.repeated_uploads(spark, small_dir)).count("HashAggregate(keys") >= 4
+
+
+def test_pairs_of_names_are_not_shuffled(spark):
+    unmatched = spark.createDataFrame([("华东机械公司",), ("北方化工厂",)], "party_name string")
+    master = spark.createDataFrame([("1", "华东机械有限公司", "", "", 1)], "code string, name string, short_name string, parent_name string, seq long")
+    resolved = spark.createDataFrame([], "party_name string, matched boolean, customer_code string")
+    proposed = name_model.propose_codes(unmatched, master, resolved)
+    plan = _plan(proposed.filter(F.col("score") > 0))
+    assert "array_intersect" in plan and not any("Exchange" in line and "k#" in line for line in plan.split("array_intersect")[0].splitlines())
+    assert {r.party_name: r.predicted_code for r in proposed.collect()} == {"华东机械公司": "1", "北方化工厂": None}
