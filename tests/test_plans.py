@@ -84,3 +84,8 @@ def test_pairs_of_names_are_not_shuffled(spark):
     plan = _plan(proposed.filter(F.col("score") > 0))
     assert "array_intersect" in plan and not any("Exchange" in line and "k#" in line for line in plan.split("array_intersect")[0].splitlines())
     assert {r.party_name: r.predicted_code for r in proposed.collect()} == {"华东机械公司": "1", "北方化工厂": None}
+
+
+def test_workbooks_are_written_from_arrow_columns(spark, small_dir):
+    cells = workbooks.export_cells(spark, small_dir)
+    assert "FlatMapGroupsInArrow" in workbook_writer.write_workbooks(cells)._jdf.queryExecution().executedPlan().toString()
