@@ -97,3 +97,12 @@ def test_long_chain_is_one_component(spark):
     random.Random(1).shuffle(nodes)
     found = graphs.connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long"))
     assert sorted((r.node, r.component) for r in found.collect()) == [(i, 0) for i in range(5000)]
+
+
+def test_finished_components_take_no_round(spark, monkeypatch):
+    rounds, cut = [], graphs._cut
+    monkeypatch.setattr(graphs, "_cut", lambda df: rounds.append(df) or cut(df))
+    stars = [(i, i % 3) for i in range(3, 60)]
+    found = graphs.connected_components(spark.createDataFrame(stars, "a long, b long"))
+    assert sorted((r.node, r.component) for r in found.collect()) == [(i, i % 3) for i in range(60)]
+    assert len(rounds) == 1

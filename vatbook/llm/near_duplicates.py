@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -140,6 +140,12 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _can_be_first(n_a: Column, at_a: Column, n_b: Column, at_b: Column) -> Column:
+    """Whether a shingle at these places of two sets leaves enough others after it to be the first common one of linked sets."""
+    least_common = F.ceil(SIMILAR * (n_a + n_b) / (100 + SIMILAR))
+    return (at_a <= n_a - least_common) & (at_b <= n_b - least_common)
+
+
 def _group_rows(documents: DataFrame, text: str) -> DataFrame:
     """The numbered documents (_row) without their text, with n_shingles and _group, null without shingles."""
     spark = documents.sparkSession
@@ -153,26 +159,32 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
     # Both uses of the index read the same columns, so Spark deals it out by shingle only once.
     index = (kept.select(F.col("_set").alias("set"), F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle"))
              .select("shingle", "set", (F.shiftleft("n", 32) + F.col("at")).alias("place")).repartition("shingle"))
-    heads = (index.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("other"), F.min("place").alias("least"))
-             .where("head < other and least >= 0").select("shingle", "head"))
-    size_and_place = {"n": F.shiftright("place", 32).cast("int"), "at": F.col("place").bitwiseAND((1 << 32) - 1).cast("int")}
-    index.join(heads, "shingle").distinct().withColumns(size_and_place).drop("place").write.parquet(f"{path}/lists")
+    heads = (index.groupBy("shingle").agg(F.min("set").alias("head"), F.max("set").alias("other"), F.min_by("place", "set").alias("head_place"))
+             .where("head < other").select("shingle", "head", "head_place"))
+    size, at = (lambda place: F.shiftright(place, 32).cast("int")), (lambda place: F.col(place).bitwiseAND((1 << 32) - 1).cast("int"))
+    # A set that links to the head of the list of their first common shingle is near it there, so no other pairs are compared.
+    near = _can_be_first(size("place"), at("place"), size("head_place"), at("head_place"))
+    lists = index.join(heads, "shingle").distinct().withColumns({"n": size("place"), "at": at("place"), "near": near})
+    lists.drop("place", "head_place").write.parquet(f"{path}/lists")
     lists = spark.read.parquet(f"{path}/lists")
 
-    bitmaps = kept.groupBy(F.col("_set").alias("set")).agg(F.first("n_shingles").alias("n"), F.first("_bits").alias("bits"))
+    bitmaps = kept.groupBy(F.col("_set").alias("set")).agg(
+        F.first("n_shingles").alias("n"), F.first("_bits").alias("bits"), F.min("_row").alias("_row"))
     bitmaps = bitmaps.join(lists.select("set").distinct(), "set", "left_semi")
     bitmaps.write.parquet(f"{path}/bitmaps")
     bitmaps = spark.read.parquet(f"{path}/bitmaps")
     side = lambda table, name: table.select(*(F.col(c).alias(name if c == "set" else f"{c}_{name}") for c in table.columns))
 
     def possible(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = pairs.distinct().join(side(bitmaps, "a"), "a").join(side(bitmaps, "b"), "b")
+        maps = bitmaps.drop("_row")
+        pairs = pairs.distinct().join(side(maps, "b"), "b").join(side(maps, "a"), "a")
         pairs.mapInArrow(_possible, "a long, b long").write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
-        wanted = kept.groupBy("_set").agg(F.min("_row").alias("_row")).join(wanted, "_set", "left_semi")
+        bitmaps.select(F.col("set").alias("_set"), "_row").join(wanted, "_set", "left_semi").write.parquet(f"{path}/{name}_rows")
+        wanted = spark.read.parquet(f"{path}/{name}_rows")
         _members(documents.select("_row", F.col(text).alias("_text")), wanted, frequent).write.parquet(f"{path}/{name}_members")
         members = spark.read.parquet(f"{path}/{name}_members")
         common = F.size(F.array_intersect("members_a", "members_b"))
@@ -181,21 +193,26 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
         pairs.write.parquet(f"{path}/{name}_links")
         return spark.read.parquet(f"{path}/{name}_links")
 
-    def with_groups(groups: DataFrame) -> DataFrame:
-        return (lists.where("set != head").join(groups.toDF("set", "group"), "set", "left")
-                .join(groups.toDF("head", "head_group"), "head", "left")
-                .withColumns({"group": F.coalesce("group", "set"), "head_group": F.coalesce("head_group", "head")}))
+    def with_groups(lists: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+        """The lists that have a set apart from its head's group, without their heads; groups only grow, so others are done."""
+        grouped = (lists.where("set != head").select("shingle", "set", "head", "n", "at").join(groups.toDF("set", "group"), "set", "left")
+                   .join(groups.toDF("head", "head_group"), "head", "left")
+                   .withColumn("group", F.coalesce("group", "set"))
+                   .withColumn("apart", F.col("group") != F.coalesce("head_group", "head")).drop("head_group"))
+        some = F.max("apart").over(Window.partitionBy("shingle"))
+        grouped.withColumn("some", some).where("some").drop("some").write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
-    links = linked(possible(lists.where("set != head").select(F.col("head").alias("a"), F.col("set").alias("b")), "heads"), "heads")
+    links = linked(possible(lists.where("near and set != head").select(F.col("head").alias("a"), F.col("set").alias("b")), "heads"), "heads")
     groups = connected_components(links)
     turn, gain = 0, True
     while gain:
         # Sets that their heads left out meet a few members of the heads' groups, as long as that pays.
-        grouped, draw = with_groups(groups), F.xxhash64("shingle", "set")
-        members = grouped.where("group = head_group").groupBy("shingle").agg(F.min_by("set", draw).alias("a"))
+        lists, draw = with_groups(lists, groups, f"apart{turn}"), F.xxhash64("shingle", "set")
+        members = lists.where("not apart").groupBy("shingle").agg(F.min_by("set", draw).alias("a"))
         order = Window.partitionBy("b").orderBy(F.xxhash64("a", F.lit(turn)))
-        tried = (grouped.where("group != head_group").select("shingle", F.col("set").alias("b")).join(members, "shingle")
-                 .select("a", "b").distinct().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= PARTNERS))
+        tried = (lists.where("apart").select("shingle", F.col("set").alias("b")).join(members, "shingle")
+                 .select("a", "b").withColumn("nth", F.dense_rank().over(order)).where(F.col("nth") <= PARTNERS))
         more = linked(possible(tried.select("a", "b"), f"members{turn}"), f"members{turn}")
         found = more.count()
         turn, gain = turn + 1, found > GAIN * bitmaps.count()
@@ -203,14 +220,12 @@ def _group_rows(documents: DataFrame, text: str) -> DataFrame:
             groups = connected_components(groups.toDF("a", "b").unionAll(more))
     # What is still apart meets the other groups of its lists, each pair at its first common shingle: where two sets
     # have one of the last EARLIER shingles in common, the pair has been listed there.
-    grouped = with_groups(groups).withColumn("apart", F.col("group") != F.col("head_group"))
-    grouped = grouped.join(grouped.where("apart").select("shingle").distinct(), "shingle", "left_semi")
+    grouped = with_groups(lists, groups, "apart") if found else lists
     before = Window.partitionBy("set").orderBy("at").rowsBetween(-EARLIER, -1)
     grouped = grouped.select("shingle", "set", "n", "at", "group", "apart", F.collect_list("shingle").over(before).alias("earlier"))
-    least_common = F.ceil(SIMILAR * (F.col("n_a") + F.col("n_b")) / (100 + SIMILAR))
     rest = side(grouped.where("apart"), "a").join(side(grouped, "b"), (F.col("shingle_a") == F.col("shingle_b"))
                       & (F.col("group_a") != F.col("group_b")) & (~F.col("apart_b") | (F.col("a") < F.col("b")))
-                      & (F.col("at_a") <= F.col("n_a") - least_common) & (F.col("at_b") <= F.col("n_b") - least_common)
+                      & _can_be_first(*(F.col(c) for c in ("n_a", "at_a", "n_b", "at_b")))
                       & ~F.arrays_overlap("earlier_a", "earlier_b"))
     more = linked(possible(rest.select("a", "b"), "rest"), "rest")
     if not more.isEmpty():

@@ -70,7 +70,7 @@ def frequent_words(counts: DataFrame, size: int) -> FrequentWords:
     to the size on a scale of 16 steps for each doubling.
     """
     step = F.floor(F.log2("n") * 16)
-    steps = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
     least, total = None, 0
     for row in steps:
         total += row["count"]

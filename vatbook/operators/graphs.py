@@ -14,6 +14,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from vatbook.config import ALIAS_ROLES
 from vatbook.session import shared_dir
@@ -75,30 +76,29 @@ def alias_edges(master: DataFrame) -> DataFrame:
             .filter(F.col("alias").isNotNull() & (F.col("alias") != "")).distinct())
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of distinct edges, in any order."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+def _star_shaped(edges: DataFrame) -> bool:
+    """Whether every larger node u has a single smaller neighbour v, which itself has none."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up")), F.struct(F.col("v").alias("node"), F.lit(0).alias("up")))
+    nodes = edges.select(F.explode(ends).alias("end")).groupBy("end.node").agg(F.sum("end.up").alias("ups"), F.min("end.up").alias("least"))
+    return nodes.where("ups > 1 or (ups = 1 and least = 0)").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph: (node, component), its least node.
 
     `edges` has two columns of one type. Rounds alternate two steps until
-    nothing changes: every node first points its larger neighbours, then its
+    only stars are left: every node first points its larger neighbours, then its
     smaller ones, to the least node it sees. Their number grows with the
     logarithm of the graph's size, even for long chains.
     """
     a, b = edges.columns
     edges = _cut(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct())
-    before, state = None, _fingerprint(edges)
-    while state != before:
-        both = edges.unionAll(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
+    least = F.min("v").over(Window.partitionBy("u"))
+    while not _star_shaped(edges):
+        both = edges.unionAll(edges.select("v", "u")).withColumn("m", F.least(least, "u"))
+        large = both.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).withColumn("m", least)
+        small = large.select(F.explode(F.array(F.struct("v", "m"), F.struct(F.col("u").alias("v"), "m"))).alias("e"))
         edges = _cut(small.select(F.col("e.v").alias("u"), F.col("e.m").alias("v")).where("u != v").distinct())
-        before, state = state, _fingerprint(edges)
     tops = edges.select(F.col("v").alias("u"), "v").distinct()
     return edges.unionAll(tops).toDF("node", "component")
 
